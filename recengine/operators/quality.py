@@ -19,26 +19,25 @@ from recengine.sources.rating_lines import (
     valid_ratings,
 )
 
-_ONE = F.lit(1)
 
 
 def count_ratings(lines: DataFrame) -> DataFrame:
     """Total, valid and invalid rating lines in one pass."""
     checked = check_rating_lines(lines)
     return checked.agg(
-        F.count(_ONE).alias("total_lines"),
+        F.count("*").alias("total_lines"),
         F.count_if(F.col("reason").isNull()).alias("valid_lines"),
     ).withColumn("invalid_lines", F.col("total_lines") - F.col("valid_lines"))
 
 
 def rating_matrix_size(ratings: DataFrame) -> DataFrame:
     """Ratings, distinct users, products and pairs, and the density of the user x product matrix."""
-    pairs = ratings.groupBy("user_id", "product_id").agg(F.count(_ONE).alias("n"))
+    pairs = ratings.groupBy("user_id", "product_id").agg(F.count("*").alias("n"))
     sizes = pairs.agg(
         F.sum("n").cast("bigint").alias("ratings"),
         F.countDistinct("user_id").alias("users"),
         F.countDistinct("product_id").alias("products"),
-        F.count(_ONE).alias("pairs"),
+        F.count("*").alias("pairs"),
     )
     return sizes.select(
         F.coalesce(F.col("ratings"), F.lit(0)).cast("bigint").alias("ratings"),
@@ -56,7 +55,7 @@ def approx_matrix_size(ratings: DataFrame, relative_sd: float = 0.01) -> DataFra
     """Exact rating count and HyperLogLog++ estimates of distinct users, products and pairs."""
     pair = F.xxhash64("user_id", "product_id")
     return ratings.agg(
-        F.count(_ONE).alias("ratings"),
+        F.count("*").alias("ratings"),
         F.approx_count_distinct("user_id", relative_sd).cast("double").alias("users_estimate"),
         F.approx_count_distinct("product_id", relative_sd).cast("double").alias("products_estimate"),
         F.approx_count_distinct(pair, relative_sd).cast("double").alias("pairs_estimate"),
@@ -71,7 +70,7 @@ def rating_file_quality_report(lines: DataFrame) -> DataFrame:
     """
     checked = check_rating_lines(lines).select("source_file", "line_no", "landed_at", "line", "reason")
     distinct_rows = checked.groupBy("source_file", "line_no", "landed_at", "line", "reason").agg(
-        F.count(_ONE).alias("copies")
+        F.count("*").alias("copies")
     )
 
     def rows_with(reason):
@@ -85,7 +84,7 @@ def rating_file_quality_report(lines: DataFrame) -> DataFrame:
         rows_with("bad_user_id").alias("bad_user_id_rows"),
         rows_with("bad_product_id").alias("bad_product_id_rows"),
         rows_with("bad_rating").alias("bad_rating_rows"),
-        F.count(_ONE).alias("distinct_rows"),
+        F.count("*").alias("distinct_rows"),
     )
     return report.withColumn("repeated_rows", F.col("total_rows") - F.col("distinct_rows")).drop("distinct_rows")
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ONE = F.lit(1)
 
 
 def flatten_recommendations(lists: DataFrame, key: str = "user_id", item: str = "product_id") -> DataFrame:
@@ -58,7 +57,7 @@ def uncategorized_recommended_products(lists: DataFrame, categories: DataFrame)
         flatten_recommendations(lists)
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.count(_ONE).alias("entries"))
+        .agg(F.count("*").alias("entries"))
     )
     return entries.join(categories.select("product_id"), "product_id", "left_anti")
 
@@ -75,9 +74,9 @@ def exportable(enriched: DataFrame) -> DataFrame:
 
 def category_export_counts(enriched: DataFrame) -> DataFrame:
     """Rows and distinct users per exportable category."""
-    per_user = exportable(enriched).groupBy("category", "user_id").agg(F.count(_ONE).alias("n"))
+    per_user = exportable(enriched).groupBy("category", "user_id").agg(F.count("*").alias("n"))
     return per_user.groupBy("category").agg(
-        F.sum("n").cast("bigint").alias("row_count"), F.count(_ONE).alias("user_count")
+        F.sum("n").cast("bigint").alias("row_count"), F.count("*").alias("user_count")
     )
 
 
@@ -89,13 +88,13 @@ def category_rating_summary(ratings: DataFrame, categories: DataFrame) -> DataFr
     product's m category rows multiply only that reduced row.
     """
     per_pair = ratings.groupBy("product_id", "user_id").agg(
-        F.count(_ONE).alias("n"), F.sum("rating").alias("total")
+        F.count("*").alias("n"), F.sum("rating").alias("total")
     )
     joined = per_pair.join(categories.select("product_id", "category"), "product_id", "left")
     per_user = joined.groupBy("category", "user_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     return per_user.groupBy("category").agg(
         F.sum("n").cast("bigint").alias("rating_count"),
-        F.count(_ONE).alias("user_count"),
+        F.count("*").alias("user_count"),
         (F.sum("total") / F.sum("n")).alias("mean_rating"),
     )
 
@@ -133,3 +132,27 @@ SELECT category, count(*) AS row_count, count(DISTINCT user_id) AS user_count
 FROM ({ENRICHED_RECOMMENDATIONS_SQL}) WHERE category IS NOT NULL AND category <> ''
 GROUP BY category
 """
+
+
+def unified_ratings(line_ratings: DataFrame, record_ratings: DataFrame) -> DataFrame:
+    """Valid feed ratings and clean export ratings in one set, tagged with their origin."""
+    cols = ["user_id", "product_id", F.col("rating").cast("double").alias("rating")]
+    return line_ratings.select(*cols, F.lit("lines").alias("origin")).unionByName(
+        record_ratings.select(*cols, F.lit("records").alias("origin"))
+    )
+
+
+def category_rating_summary_sql(valid_ratings_sql: str) -> str:
+    return f"""
+SELECT c.category, count(*) AS rating_count, count(DISTINCT r.user_id) AS user_count, avg(r.rating) AS mean_rating
+FROM ({valid_ratings_sql}) r LEFT JOIN product_categories c ON r.product_id = c.product_id
+GROUP BY c.category
+"""
+
+
+def unified_ratings_sql(valid_ratings_sql: str, clean_records_sql: str) -> str:
+    return f"""
+SELECT user_id, product_id, rating, 'lines' AS origin FROM ({valid_ratings_sql})
+UNION ALL
+SELECT user_id, product_id, rating, 'records' AS origin FROM ({clean_records_sql})
+"""
