@@ -92,3 +92,14 @@ def assert_same_rows(spark_df, con, sql: str) -> int:
     for g, w in zip(got, want):
         assert g == w, f"first difference: spark {g} vs reference {w}"
     return len(got)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode)
+    return buffer.getvalue()
