@@ -27,9 +27,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def literal_pattern(separator: str) -> str:
+    """A Java regular expression matching ``separator`` literally.
+
+    A single character is written as ``\\c``, the form Java's ``String.split``
+    handles without compiling a regular expression for every row; longer
+    separators are quoted.
+    """
+    if len(separator) == 1:
+        return separator if separator.isalnum() else "\\" + separator
+    return "\\Q" + separator + "\\E"
+
+
 def split_literal(line: Column | str, separator: str) -> Column:
     """Split at every occurrence of ``separator`` taken literally; an empty line is one empty field."""
-    return F.split(_col(line), "\\Q" + separator + "\\E", -1)
+    return F.split(_col(line), literal_pattern(separator), -1)
 
 
 def field(fields: Column, index: int) -> Column:
@@ -73,6 +85,36 @@ def rating_reject_reason(fields: Column) -> Column:
     )
 
 
+def rating_line_shape(separator: str = "|") -> str:
+    """One regular expression for the layout of a valid rating line.
+
+    Three space-padded fields (integer, integer, decimal) and optionally a
+    separator followed by anything. Together with the 32-bit range checks of
+    :func:`is_valid_rating_line` it accepts exactly the lines
+    :func:`rating_reject_reason` leaves without a reason, while keeping the
+    row filter one compact predicate.
+    """
+    sep = "\\Q" + separator + "\\E"
+    return (
+        "(?s)^ *-?[0-9]+ *" + sep + " *-?[0-9]+ *" + sep
+        + " *-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+) *(" + sep + ".*)?\\z"
+    )
+
+
+def is_valid_rating_line(line: Column | str, separator: str = "|") -> Column:
+    """True when a rating line is valid (see :func:`rating_reject_reason` for the rules)."""
+    text = _col(line)
+    fields = split_literal(text, separator)
+    rating = trim_spaces(field(fields, 2)).try_cast("double")
+    return F.coalesce(
+        text.rlike(rating_line_shape(separator))
+        & typed_user(fields).isNotNull()
+        & typed_product(fields).isNotNull()
+        & (F.abs(rating) < F.lit(float("inf"))),
+        F.lit(False),
+    )
+
+
 def typed_user(fields: Column) -> Column:
     return trim_spaces(field(fields, 0)).try_cast("int")
 

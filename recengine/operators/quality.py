@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recengine.functions.lines import is_valid_rating_line
 from recengine.sources.rating_lines import (
     CHECKED_RATING_LINES_SQL,
     VALID_RATING_LINES_SQL,
@@ -23,10 +24,9 @@ from recengine.sources.rating_lines import (
 
 def count_ratings(lines: DataFrame) -> DataFrame:
     """Total, valid and invalid rating lines in one pass."""
-    checked = check_rating_lines(lines)
-    return checked.agg(
+    return lines.agg(
         F.count("*").alias("total_lines"),
-        F.count_if(F.col("reason").isNull()).alias("valid_lines"),
+        F.count_if(is_valid_rating_line("line")).alias("valid_lines"),
     ).withColumn("invalid_lines", F.col("total_lines") - F.col("valid_lines"))
 
 

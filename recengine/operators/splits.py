@@ -39,6 +39,19 @@ def holdout_part(ratings: DataFrame, train_fraction: float = 0.8, seed: int = DE
     return ratings.where(~in_training(split_bucket("user_id", "product_id", seed), train_fraction))
 
 
+def persisted_split(ratings: DataFrame, train_fraction: float = 0.8, seed: int = DEFAULT_SEED):
+    """Split once and keep the typed rows, so training and holdout do not re-read the feed.
+
+    Returns ``(sided, train, holdout)``; call ``sided.unpersist()`` when done.
+    Only three typed columns and the side are kept, far less than the raw text.
+    """
+    sided = random_split(ratings.select("user_id", "product_id", "rating"), train_fraction, seed)
+    sided = sided.select("user_id", "product_id", "rating", "side").persist()
+    train = sided.where(F.col("side") == "train").drop("side")
+    holdout = sided.where(F.col("side") == "test").drop("side")
+    return sided, train, holdout
+
+
 def number_in_order(rows: DataFrame, order: list[str], partitions: int | None = None) -> tuple[DataFrame, int]:
     """Add ``position``, the 1-based place of each row in ``order`` (ties broken arbitrarily).
 

@@ -13,14 +13,15 @@ from recengine.operators import als as A
 from recengine.operators import classifier as C
 from recengine.operators.factors import FactorModel
 from recengine.operators.recommendations import enrich_with_category
-from recengine.operators.splits import holdout_part, ordered_split, training_part
+from recengine.operators.splits import ordered_split, persisted_split, training_part
 from recengine.operators.topk import top_k_by_dot
 from recengine.session import shared_folder
 from recengine.sinks.catalog import replace_table
 from recengine.sinks.files import write_by_category, write_csv
 from recengine.sources.categories import scan_categories
 from recengine.sources.exports import count_rejected_result_lines, parse_result_lines
-from recengine.sources.rating_lines import check_rating_lines, parse_rating_lines_strict, typed_ratings
+from recengine.operators.quality import count_ratings
+from recengine.sources.rating_lines import parse_rating_lines_strict, valid_ratings
 
 log = logging.getLogger(__name__)
 
@@ -43,11 +44,10 @@ def parse_feed(lines: DataFrame, strict: bool, report: JobReport) -> DataFrame:
     """Typed ratings of a feed: strict mode fails on the first bad line, drop mode counts and drops."""
     if strict:
         return parse_rating_lines_strict(lines)
-    checked = check_rating_lines(lines)
-    counts = checked.agg(F.count("*").alias("total"), F.count_if(F.col("reason").isNotNull()).alias("bad")).first()
-    report["rating_lines"] = counts["total"]
-    report["invalid_rating_lines"] = counts["bad"]
-    return typed_ratings(checked)
+    counts = count_ratings(lines).first()
+    report["rating_lines"] = counts["total_lines"]
+    report["invalid_rating_lines"] = counts["invalid_lines"]
+    return valid_ratings(lines)
 
 
 def recommend_with_categories(model: FactorModel, categories: DataFrame, k: int) -> DataFrame:
@@ -77,10 +77,10 @@ def train_recommend_publish(
     shared_folder(spark)
     report = JobReport()
     ratings = parse_feed(rating_lines, strict, report)
-    train = training_part(ratings).persist()
+    sided, train, holdout = persisted_split(ratings)
     try:
         model = A.als_fit(train, settings)
-        metrics = A.evaluate(model, holdout_part(ratings)).first()
+        metrics = A.evaluate(model, holdout).first()
         report["test_rows"], report["scored_rows"] = metrics["test_rows"], metrics["scored_rows"]
         report["mse"], report["rmse"] = metrics["mse"], metrics["rmse"]
         factors = FactorModel.from_als(model)
@@ -97,7 +97,7 @@ def train_recommend_publish(
         )
         result = result.checkpoint(eager=True)
     finally:
-        train.unpersist()
+        sided.unpersist()
     published = replace_table(result, table)
     write_by_category(result, output_folder)
     return published, report
@@ -157,7 +157,7 @@ class ClassifierRun:
 
 def classifier_examples(rating_lines: DataFrame, classes: int = 20) -> tuple[DataFrame, DataFrame, int]:
     """Numbered, split and labelled examples, the label vocabulary and the count of excluded rows."""
-    valid = typed_ratings(check_rating_lines(rating_lines), keep=("source_file", "line_no", "line"))
+    valid = valid_ratings(rating_lines, keep=("source_file", "line_no", "line"))
     split = ordered_split(valid, C.FILE_ORDER, 0.9)
     vocabulary = C.label_vocabulary(split, classes)
     examples = C.labelled_examples(split, vocabulary)

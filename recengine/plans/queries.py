@@ -331,14 +331,20 @@ def als_fit(spark, folder):
 
 
 def als_train_evaluate(spark, folder):
-    ratings = _ratings(spark, folder)
-    return A.train_evaluate(S.training_part(ratings), S.holdout_part(ratings), A.ORIGINAL_JOB)
+    sided, train, holdout = S.persisted_split(_ratings(spark, folder))
+    try:
+        return A.train_evaluate(train, holdout, A.ORIGINAL_JOB)
+    finally:
+        sided.unpersist()
 
 
 def als_grid_search(spark, folder):
-    ratings = _ratings(spark, folder)
+    sided, train, holdout = S.persisted_split(_ratings(spark, folder))
     log = run_folder(spark, "trial-log")
-    return A.grid_search(S.training_part(ratings), S.holdout_part(ratings), A.ORIGINAL_GRID, trial_log=log)
+    try:
+        return A.grid_search(train, holdout, A.ORIGINAL_GRID, trial_log=log)
+    finally:
+        sided.unpersist()
 
 
 def train_save_model(spark, folder):

@@ -16,9 +16,14 @@ TYPED_COLUMNS = ("user_id", "product_id", "rating")
 
 
 def check_rating_lines(lines: DataFrame, separator: str = "|") -> DataFrame:
-    """Add ``fields`` (the split line) and ``reason`` (first broken rule, null when valid)."""
+    """Add ``fields`` (the split line) and ``reason`` (first broken rule, null when valid).
+
+    The rule-by-rule diagnosis runs only for lines that fail the compact
+    validity test, so valid lines pay for one pattern match.
+    """
     with_fields = lines.withColumn("fields", L.rating_fields("line", separator))
-    return with_fields.withColumn("reason", L.rating_reject_reason(F.col("fields")))
+    reason = F.when(~L.is_valid_rating_line("line", separator), L.rating_reject_reason(F.col("fields")))
+    return with_fields.withColumn("reason", reason)
 
 
 def typed_ratings(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -33,8 +38,20 @@ def typed_ratings(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def valid_ratings(lines: DataFrame, keep: tuple[str, ...] = (), separator: str = "|") -> DataFrame:
-    """Typed ratings of the valid lines, repeats kept (drop mode of the parser)."""
-    return typed_ratings(check_rating_lines(lines, separator), keep)
+    """Typed ratings of the valid lines, repeats kept (drop mode of the parser).
+
+    The row filter is one compact predicate (a whole-line pattern plus range
+    checks) that Spark evaluates right after the scan; the line is then split
+    once to type the three fields.
+    """
+    fields = L.rating_fields("line", separator)
+    valid = lines.where(L.is_valid_rating_line("line", separator))
+    return valid.select(
+        *keep,
+        L.typed_user(fields).alias("user_id"),
+        L.typed_product(fields).alias("product_id"),
+        L.typed_rating(fields).alias("rating"),
+    )
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

@@ -113,3 +113,15 @@ def test_result_lines(spark):
     parsed = {tuple(r) for r in parse_result_lines(lines).collect()}
     assert parsed == {(1, 10, 2.5, "books", "web"), (2, 11, 3.0, "books", "")}
     assert count_rejected_result_lines(lines) == 2
+
+
+def test_fast_validity_agrees_with_the_reasons(spark):
+    from pyspark.sql import functions as F
+
+    from recengine.functions.lines import is_valid_rating_line
+
+    extra = ["1|2|3|\n", "1|2|3\n", " 1 | 2 | 3 ", "1|2|.5", "1|2|5.", "-0|-0|-0", "1|2|3|a|b", "1 |2|3\t", "１|2|3"]
+    lines = _lines(spark, [c[0] for c in RATING_CASES] + extra)
+    checked = RL.check_rating_lines(lines).withColumn("fast", is_valid_rating_line("line"))
+    mismatched = checked.where(F.col("fast") != F.col("reason").isNull()).collect()
+    assert mismatched == []
