@@ -62,6 +62,9 @@ def number_in_order(rows: DataFrame, order: list[str], partitions: int | None =
     spark = rows.sparkSession
     shared_folder(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning samples its input before shuffling it; keep the input
+    # so it is computed once for both passes.
+    rows = rows.persist()
     ranged = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     row_id = F.monotonically_increasing_id()
     tagged = ranged.withColumn("_row_id", row_id)
@@ -69,6 +72,7 @@ def number_in_order(rows: DataFrame, order: list[str], partitions: int | None =
         "_local", F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS))
     )
     fixed = tagged.checkpoint(eager=True)
+    rows.unpersist()
     # One small row per partition travels to the driver to compute running offsets.
     sizes = sorted((r["_part"], r["_n"]) for r in fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
     offsets, running = [], 0

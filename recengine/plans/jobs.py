@@ -168,7 +168,7 @@ def classifier_examples(rating_lines: DataFrame, classes: int = 20) -> tuple[Dat
 
 
 def classifier_train(
-    rating_lines: DataFrame, classes: int = 20, seed: int = 42, model_path: str | None = None, max_iter: int = 100
+    rating_lines: DataFrame, classes: int = 20, seed: int = 42, model_path: str | None = None, max_iter: int = 50
 ) -> ClassifierRun:
     """Build examples, fit the network on the first 90% and score the holdout examples."""
     examples, vocabulary, excluded = classifier_examples(rating_lines, classes)

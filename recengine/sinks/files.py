@@ -4,8 +4,8 @@ Per-category export is one parallel write with ``partitionBy`` on a copy of
 the category column (``category_key``) and dynamic partition overwrite: the
 folders of categories present in the written rows are replaced, every other
 folder is left byte for byte as it was. Files keep the category column, so
-each folder is self-contained. Rows are spread over writers by category
-first, so a large category is written by several tasks rather than one.
+each folder is self-contained. Writers are assigned per category in
+proportion to its row count, so a large category is written by many tasks.
 """
 
 from __future__ import annotations
@@ -49,19 +49,26 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
 
 
 def write_by_category(
-    df: DataFrame, path: str, column: str = "category", sep: str = ",", writers_per_category: int = 8
+    df: DataFrame, path: str, column: str = "category", sep: str = ",", rows_per_writer: int = 1_000_000
 ) -> None:
     """Write each non-null, non-empty value of ``column`` to its own folder under ``path``.
 
     Folders are ``<column>_key=<value>`` (Spark escapes '/' and other unsafe
     characters). Only folders of values present in ``df`` are replaced.
+    Each category is spread over ``ceil(rows / rows_per_writer)`` writer
+    tasks, from a per-category count, so a category holding most of the rows
+    is written in parallel while a small one stays a single file.
     """
     key = f"{column}_key"
     rows = exportable(df) if column == "category" else df.where(F.col(column).isNotNull() & (F.col(column) != ""))
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(writers_per_category))
-    keyed = rows.withColumn(key, F.col(column)).repartition(F.col(key), salt)
+    rows = rows.withColumn(key, F.col(column))
+    writers = rows.groupBy(key).agg(
+        F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(rows_per_writer))).cast("int").alias("_writers")
+    )
+    salted = rows.join(writers, key).withColumn("_writer", F.pmod(F.xxhash64(*df.columns), F.col("_writers")))
+    spread = salted.repartition(key, "_writer").drop("_writers", "_writer")
     (
-        keyed.write.mode("overwrite")
+        spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**_VERBATIM)
         .option("sep", sep)

@@ -88,3 +88,23 @@ def test_sql_over_view_binds_values(spark):
         spark, df, "recs_view", ["SELECT id FROM recs_view WHERE category = :c"], args={"c": "x'); DROP TABLE t; --"}
     )
     assert [r["id"] for r in out.collect()] == [1]
+
+
+def test_large_category_is_written_by_several_tasks(spark, scratch):
+    from pyspark.sql import functions as F
+
+    big = spark.range(5000).select(
+        F.col("id").cast("int").alias("user_id"), F.lit(1).alias("product_id"), F.lit(1.0).alias("score"),
+        F.lit(1).alias("rec_rank"), F.when(F.col("id") < 4900, F.lit("hot")).otherwise(F.lit("cold")).alias("category"),
+        F.lit("web").alias("channel"),
+    )
+    # Adaptive execution merges partitions this small; large ones are left apart, as here.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        FILES.write_by_category(big, scratch, rows_per_writer=1000)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    hot = glob.glob(f"{scratch}/category_key=hot/part-*")
+    cold = glob.glob(f"{scratch}/category_key=cold/part-*")
+    assert len(hot) >= 4 and len(cold) == 1
+    assert FILES.read_by_category(spark, scratch, ENRICHED_RESULT, value="hot").count() == 4900
