@@ -1,9 +1,10 @@
 """Session-level helpers: where jobs keep intermediate and published data.
 
 Jobs never invent machine-local folders on a cluster. Everything they write
-lives under the shared folder the cluster names in ``spark.checkpoint.dir``.
-Only when that setting is absent (a laptop or a test) is a private temporary
-folder created and registered as the checkpoint folder.
+lives under the shared folder the cluster names in ``spark.checkpoint.dir``;
+a cluster session without that setting is refused. Only a local-mode session
+(a laptop or a test) without it gets a private temporary folder, registered
+as its checkpoint folder.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ def shared_folder(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
+        # A single-machine session: a private temporary folder is as shared as it gets.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="recengine-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
     return sc.getCheckpointDir().rstrip("/")
 
 
