@@ -17,7 +17,7 @@ from recengine.operators.splits import ordered_split, persisted_split, training_
 from recengine.operators.topk import top_k_by_dot
 from recengine.session import shared_folder
 from recengine.sinks.catalog import replace_table
-from recengine.sinks.files import write_by_category, write_csv
+from recengine.sinks.files import read_csv, write_by_category, write_csv
 from recengine.sources.categories import scan_categories
 from recengine.sources.exports import count_rejected_result_lines, parse_result_lines
 from recengine.operators.quality import count_ratings
@@ -143,7 +143,7 @@ def export_table_sample(spark: SparkSession, table: DataFrame, folder: str, n: i
     """Write up to ``n`` rows of a table as one headerless CSV file, replacing the folder."""
     sample = table.limit(n)
     write_csv(sample, folder, single_file=True)
-    return spark.read.schema(table.schema).csv(folder)
+    return read_csv(spark, folder, table.schema)
 
 
 @dataclass

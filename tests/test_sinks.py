@@ -108,3 +108,13 @@ def test_large_category_is_written_by_several_tasks(spark, scratch):
     cold = glob.glob(f"{scratch}/category_key=cold/part-*")
     assert len(hot) >= 4 and len(cold) == 1
     assert FILES.read_by_category(spark, scratch, ENRICHED_RESULT, value="hot").count() == 4900
+
+
+def test_table_sample_is_a_sub_multiset(spark, scratch):
+    from recengine.plans.jobs import export_table_sample
+
+    rows = [(i, "" if i % 3 == 0 else None if i % 3 == 1 else f"c{i}", "web") for i in range(80)]
+    table = spark.createDataFrame(rows, "product_id int, category string, channel string")
+    sample = [tuple(r) for r in export_table_sample(spark, table, scratch, 50).collect()]
+    assert len(sample) == 50 and set(sample) <= set(rows)
+    assert len(glob.glob(f"{scratch}/part-*")) == 1
