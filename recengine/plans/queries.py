@@ -416,3 +416,51 @@ def stream_upsert_latest_ratings(spark, folder):
             spark, folder, f"{root}/latest", f"{root}/checkpoint", glob="rating_lines.parquet"
         )
     return STREAM.read_latest(spark, f"{root}/latest")
+
+
+# ---- building blocks on their own ----------------------------------------------------------
+
+
+def scan_table(spark, folder):
+    """Load the category table into the catalog and scan all its columns back."""
+    db = run_database(spark, "catalog")
+    CAT.replace_table(_t(spark, folder, "product_categories"), f"{db}.product_categories")
+    return CAT.scan_table(spark, f"{db}.product_categories")
+
+
+def write_csv(spark, folder):
+    """Write the enriched recommendations as one headerless CSV folder and read it back."""
+    path = run_folder(spark, "csv")
+    FILES.write_csv(_enriched(spark, folder), path)
+    return FILES.read_csv(spark, path, ENRICHED_RESULT)
+
+
+def replace_table(spark, folder):
+    """Replace catalog table channel_result with the enriched recommendations."""
+    db = run_database(spark, "catalog")
+    return CAT.replace_table(_enriched(spark, folder), f"{db}.channel_result")
+
+
+def sql_over_view(spark, folder):
+    """SQL over the enriched recommendations registered as a view, the category bound as a parameter."""
+    view = f"recommendations_{run_folder(spark, 'v').rsplit('-', 1)[-1]}"
+    return CAT.sql_over_view(
+        spark,
+        _enriched(spark, folder),
+        view,
+        [f"SELECT * FROM {view} WHERE category = :category"],
+        args={"category": "home/kitchen"},
+    )
+
+
+def project_pairs(spark, folder):
+    """The (user, product) pairs of the valid feed, repeats kept, as scored by a model."""
+    return _ratings(spark, folder).select("user_id", "product_id")
+
+
+def als_predict(spark, folder):
+    """Fit on the training split and predict every scorable holdout rating (unseen ids give no row)."""
+    ratings = _ratings(spark, folder)
+    model = A.als_fit(S.training_part(ratings), A.ORIGINAL_JOB)
+    predicted = A.holdout_predictions(model, S.holdout_part(ratings))
+    return predicted.where(F.col("prediction").isNotNull()).select("user_id", "product_id", "rating", "prediction")
