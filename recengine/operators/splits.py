@@ -61,7 +61,9 @@ def number_in_order(rows: DataFrame, order: list[str], partitions: int | None =
     """
     spark = rows.sparkSession
     shared_folder(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many ranges as the input has scan partitions (each about one file split), at least
+    # the shuffle partition count: range sizes then follow the data, not a constant.
+    parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.rdd.getNumPartitions())
     # Range partitioning samples its input before shuffling it; keep the input
     # so it is computed once for both passes.
     rows = rows.persist()

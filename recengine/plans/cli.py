@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     trp.add_argument("--rank", type=int, default=10)
     trp.add_argument("--iterations", type=int, default=4)
     trp.add_argument("--reg", type=float, default=0.0001)
-    trp.add_argument("--blocks", type=int, default=10)
+    trp.add_argument("--blocks", type=int, default=None, help="ALS blocks (default: one per core, at least 10)")
     trp.add_argument("--top", type=int, default=1)
     trp.add_argument("--model", help="also save the factor model here")
 
