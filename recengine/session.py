@@ -19,6 +19,8 @@ _LOCAL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Delete checkpoint files once nothing refers to the checkpointed data any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
