@@ -35,7 +35,6 @@ from recengine.sources.categories import (
 )
 from recengine.sources.exports import LOAD_RESULT_FILES_SQL
 from recengine.sources.rating_lines import (
-    CHECKED_RATING_LINES_SQL,
     PARSE_RATING_LINES_SQL,
     QUARANTINE_RATING_LINES_SQL,
     SPLIT_RATING_FIELDS_SQL,
@@ -193,4 +192,3 @@ REFERENCE_SQL = {
     "rating_matrix_size": RATING_MATRIX_SIZE_SQL,
 }
 
-__all__ = ["REFERENCE_SQL", "CHECKED_RATING_LINES_SQL"]
