@@ -61,3 +61,30 @@ def test_reasons_match_the_rules(spark, batch):
     assert got == {i: expected_reason(text) for i, text in enumerate(batch)}
     valid = {r["line_no"] for r in RL.valid_ratings(df, keep=("line_no",)).collect()}
     assert valid == {i for i, text in enumerate(batch) if expected_reason(text) is None}
+
+
+def expected_category(line: str):
+    fields = line.split(",")
+    head = fields[0].strip(" ")
+    if not _is_int32(head):
+        return None
+    return (int(head), fields[1] if len(fields) > 1 else None, fields[2] if len(fields) > 2 else None)
+
+
+category_pieces = st.sampled_from(["12", " 7 ", "07", "SKU-9", "", ",", ",,", "books", "Books", " toys", "a/b",
+                                   "家居", "-3", "4294967296", "web", "\t"])
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(category_pieces, min_size=0, max_size=6).map("".join), min_size=30, max_size=120))
+def test_category_lines_match_the_rules(spark, batch):
+    from recengine.sources.categories import scan_categories
+
+    now = dt.datetime(2026, 1, 1)
+    df = spark.createDataFrame([("c.csv", i, now, text) for i, text in enumerate(batch)], RATING_LINES)
+    got = sorted((tuple(r) for r in scan_categories(df, keep=("line_no",)).collect()), key=repr)
+    want = sorted(
+        ((*expected_category(text), i) for i, text in enumerate(batch) if expected_category(text) is not None),
+        key=repr,
+    )
+    assert got == want
