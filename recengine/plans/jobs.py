@@ -13,7 +13,7 @@ from recengine.operators import als as A
 from recengine.operators import classifier as C
 from recengine.operators.factors import FactorModel
 from recengine.operators.recommendations import enrich_with_category
-from recengine.operators.splits import ordered_split, persisted_split, training_part
+from recengine.operators.splits import ordered_split, persisted_split
 from recengine.operators.topk import top_k_by_dot
 from recengine.session import shared_folder
 from recengine.sinks.catalog import replace_table
@@ -121,8 +121,11 @@ def train_save_model(
     settings: A.AlsSettings = A.ORIGINAL_JOB,
 ) -> FactorModel:
     """Fit on the training split of the valid feed and save the factors for later jobs."""
-    train = training_part(parse_feed(rating_lines, False, JobReport()))
-    model = FactorModel.from_als(A.als_fit(train, settings))
+    sided, train, _ = persisted_split(parse_feed(rating_lines, False, JobReport()))
+    try:
+        model = FactorModel.from_als(A.als_fit(train, settings))
+    finally:
+        sided.unpersist()
     model.save(model_path, overwrite=overwrite)
     return FactorModel.load(spark, model_path)
 

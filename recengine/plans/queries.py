@@ -327,7 +327,13 @@ def recommend_from_saved_model(spark, folder):
 
 
 def als_fit(spark, folder):
-    return A.fitted_factors(A.als_fit(S.training_part(_ratings(spark, folder)), A.ORIGINAL_JOB))
+    sided, train, _ = S.persisted_split(_ratings(spark, folder))
+    try:
+        # ALS materialises its factors before returning, so the split can be released.
+        model = A.als_fit(train, A.ORIGINAL_JOB)
+    finally:
+        sided.unpersist()
+    return A.fitted_factors(model)
 
 
 def als_train_evaluate(spark, folder):
@@ -461,6 +467,10 @@ def project_pairs(spark, folder):
 def als_predict(spark, folder):
     """Fit on the training split and predict every scorable holdout rating (unseen ids give no row)."""
     ratings = _ratings(spark, folder)
-    model = A.als_fit(S.training_part(ratings), A.ORIGINAL_JOB)
+    sided, train, _ = S.persisted_split(ratings)
+    try:
+        model = A.als_fit(train, A.ORIGINAL_JOB)
+    finally:
+        sided.unpersist()
     predicted = A.holdout_predictions(model, S.holdout_part(ratings))
     return predicted.where(F.col("prediction").isNotNull()).select("user_id", "product_id", "rating", "prediction")
