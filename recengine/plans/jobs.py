@@ -63,7 +63,7 @@ def train_recommend_publish(
     output_folder: str,
     table: str,
     strict: bool = False,
-    settings: A.AlsSettings = A.ORIGINAL_JOB,
+    settings: A.AlsSettings = A.PUBLISH_SETTINGS,
     k: int = 1,
     model_path: str | None = None,
 ) -> tuple[DataFrame, JobReport]:
@@ -118,7 +118,7 @@ def train_save_model(
     rating_lines: DataFrame,
     model_path: str,
     overwrite: bool = False,
-    settings: A.AlsSettings = A.ORIGINAL_JOB,
+    settings: A.AlsSettings = A.PUBLISH_SETTINGS,
 ) -> FactorModel:
     """Fit on the training split of the valid feed and save the factors for later jobs."""
     sided, train, _ = persisted_split(parse_feed(rating_lines, False, JobReport()))

@@ -330,7 +330,7 @@ def als_fit(spark, folder):
     sided, train, _ = S.persisted_split(_ratings(spark, folder))
     try:
         # ALS materialises its factors before returning, so the split can be released.
-        model = A.als_fit(train, A.ORIGINAL_JOB)
+        model = A.als_fit(train, A.PUBLISH_SETTINGS)
     finally:
         sided.unpersist()
     return A.fitted_factors(model)
@@ -339,7 +339,7 @@ def als_fit(spark, folder):
 def als_train_evaluate(spark, folder):
     sided, train, holdout = S.persisted_split(_ratings(spark, folder))
     try:
-        return A.train_evaluate(train, holdout, A.ORIGINAL_JOB)
+        return A.train_evaluate(train, holdout, A.PUBLISH_SETTINGS)
     finally:
         sided.unpersist()
 
@@ -348,7 +348,7 @@ def als_grid_search(spark, folder):
     sided, train, holdout = S.persisted_split(_ratings(spark, folder))
     log = run_folder(spark, "trial-log")
     try:
-        return A.grid_search(train, holdout, A.ORIGINAL_GRID, trial_log=log)
+        return A.grid_search(train, holdout, A.TUNING_GRID, trial_log=log)
     finally:
         sided.unpersist()
 
@@ -469,7 +469,7 @@ def als_predict(spark, folder):
     ratings = _ratings(spark, folder)
     sided, train, _ = S.persisted_split(ratings)
     try:
-        model = A.als_fit(train, A.ORIGINAL_JOB)
+        model = A.als_fit(train, A.PUBLISH_SETTINGS)
     finally:
         sided.unpersist()
     predicted = A.holdout_predictions(model, S.holdout_part(ratings))

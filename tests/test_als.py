@@ -21,7 +21,7 @@ def split(spark):
 
 def test_user_vectors_solve_the_regularised_normal_equations(spark, split):
     train, _ = split
-    model = A.als_fit(train, A.ORIGINAL_JOB)
+    model = A.als_fit(train, A.PUBLISH_SETTINGS)
     products = {r["id"]: np.array(r["features"], dtype=float) for r in model.itemFactors.collect()}
     users = {r["id"]: np.array(r["features"], dtype=float) for r in model.userFactors.collect()}
     rows = train.collect()
@@ -30,7 +30,7 @@ def test_user_vectors_solve_the_regularised_normal_equations(spark, split):
     by_user = {}
     for r in rows:
         by_user.setdefault(r["user_id"], []).append((products[r["product_id"]], r["rating"]))
-    lam = A.ORIGINAL_JOB.reg_param
+    lam = A.PUBLISH_SETTINGS.reg_param
     for uid, pairs in list(by_user.items())[:50]:
         y = np.array([v for v, _ in pairs])
         b = np.array([x for _, x in pairs])
@@ -41,7 +41,7 @@ def test_user_vectors_solve_the_regularised_normal_equations(spark, split):
 
 def test_train_evaluate_reports_counts_and_error(spark, split):
     train, holdout = split
-    row = A.train_evaluate(train, holdout, A.ORIGINAL_JOB).first()
+    row = A.train_evaluate(train, holdout, A.PUBLISH_SETTINGS).first()
     assert (row["rank"], row["max_iter"], row["reg_param"]) == (10, 4, 0.0001)
     assert row["train_rows"] == train.count() and row["test_rows"] == holdout.count()
     assert 0 < row["scored_rows"] <= row["test_rows"]

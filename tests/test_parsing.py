@@ -16,7 +16,7 @@ from recengine.sources.tables import RATING_LINES
 
 LANDED = dt.datetime(2026, 1, 2, 3, 4, 5)
 
-# (line, expected typed row or the reject reason)
+# Made-up lines for the test, many deliberately malformed: (line, expected typed row or reject reason).
 RATING_CASES = [
     ("1|10|4.0", (1, 10, 4.0)),
     ("1|11|3.5|999", (1, 11, 3.5)),

@@ -11,6 +11,7 @@ from recengine.sinks import catalog as CAT
 from recengine.sinks import files as FILES
 from recengine.sources.tables import ENRICHED_RESULT
 
+# Made-up enriched rows for the test, with tricky category text.
 ROWS = [
     (1, 10, 4.0, 1, "07", "web"),
     (1, 10, 4.0, 1, "books", "app"),
@@ -83,6 +84,7 @@ def test_catalog_tables(spark):
 
 
 def test_sql_over_view_binds_values(spark):
+    # A made-up category value that would break SQL if it were spliced into the statement text.
     df = spark.createDataFrame([(1, "x'); DROP TABLE t; --"), (2, "b")], "id int, category string")
     out = CAT.sql_over_view(
         spark, df, "recs_view", ["SELECT id FROM recs_view WHERE category = :c"], args={"c": "x'); DROP TABLE t; --"}

@@ -17,6 +17,7 @@ def _land(spark, landing, name, rows):
 
 
 def test_ingest_resumes_and_counts_a_doubled_file_once(spark):
+    # Made-up landed lines for the test, one deliberately invalid.
     root = run_folder(spark, "stream-test")
     landing = f"{root}/landing"
     first = [("f1.txt", 1, DAY, "1|10|4.0|1767225600"), ("f1.txt", 2, DAY, "bad line")]
