@@ -39,7 +39,8 @@ class FactorModel:
     @classmethod
     def from_tables(cls, user_factors: DataFrame, product_factors: DataFrame) -> FactorModel:
         def norm(df):
-            return df.select(F.col("id").cast("long").alias("id"), F.col("features").cast("array<float>").alias("features"))
+            ids = F.col("id").cast("long").alias("id")
+            return df.select(ids, F.col("features").cast("array<float>").alias("features"))
 
         return cls(norm(user_factors), norm(product_factors))
 

@@ -45,7 +45,8 @@ def _model(spark, folder) -> FX.FactorModel:
 
 
 def _enriched(spark, folder) -> DataFrame:
-    return R.enriched_recommendations(_t(spark, folder, "user_recommendations"), _t(spark, folder, "product_categories"))
+    lists = _t(spark, folder, "user_recommendations")
+    return R.enriched_recommendations(lists, _t(spark, folder, "product_categories"))
 
 
 # ---- the rating feed -----------------------------------------------------------------------
@@ -140,7 +141,8 @@ def upsert_latest_ratings(spark, folder):
 
 
 def join_predictions(spark, folder):
-    return P.join_predictions(RR.clean_ratings(_t(spark, folder, "rating_records")), _t(spark, folder, "stored_predictions"))
+    ratings = RR.clean_ratings(_t(spark, folder, "rating_records"))
+    return P.join_predictions(ratings, _t(spark, folder, "stored_predictions"))
 
 
 def regression_metrics(spark, folder):

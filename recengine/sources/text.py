@@ -53,4 +53,5 @@ def scan_ratings_csv(spark: SparkSession, path: str, header: bool = False, drop_
     complete = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("rating").isNotNull()
     if drop_nulls:
         return df.where(complete)
-    return df.where(F.when(complete, F.lit(True)).otherwise(F.raise_error(F.lit("ratings CSV row with a null or bad value"))))
+    failure = F.raise_error(F.lit("ratings CSV row with a null or bad value"))
+    return df.where(F.when(complete, F.lit(True)).otherwise(failure))
