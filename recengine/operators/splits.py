@@ -52,12 +52,15 @@ def persisted_split(ratings: DataFrame, train_fraction: float = 0.8, seed: int =
     return sided, train, holdout
 
 
-def number_in_order(rows: DataFrame, order: list[str], partitions: int | None = None) -> tuple[DataFrame, int]:
+def number_in_order(
+    rows: DataFrame, order: list[str], partitions: int | None = None, drop: tuple[str, ...] = ()
+) -> tuple[DataFrame, int]:
     """Add ``position``, the 1-based place of each row in ``order`` (ties broken arbitrarily).
 
     Returns the numbered rows and their total count. The numbered rows are
     checkpointed so that the partition layout the offsets were computed from
-    is the one the positions are read from.
+    is the one the positions are read from; columns in ``drop`` (needed only
+    for ordering) are left out of the checkpoint.
     """
     spark = rows.sparkSession
     shared_folder(spark)
@@ -73,7 +76,7 @@ def number_in_order(rows: DataFrame, order: list[str], partitions: int | None =
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_row_id"), 33)).withColumn(
         "_local", F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS))
     )
-    fixed = tagged.checkpoint(eager=True)
+    fixed = tagged.drop(*drop).checkpoint(eager=True)
     rows.unpersist()
     # One small row per partition travels to the driver to compute running offsets.
     sizes = sorted((r["_part"], r["_n"]) for r in fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
@@ -89,10 +92,14 @@ def number_in_order(rows: DataFrame, order: list[str], partitions: int | None =
 
 
 def ordered_split(
-    rows: DataFrame, order: list[str], train_fraction: float = 0.9, partitions: int | None = None
+    rows: DataFrame,
+    order: list[str],
+    train_fraction: float = 0.9,
+    partitions: int | None = None,
+    drop: tuple[str, ...] = (),
 ) -> DataFrame:
     """Number rows in ``order`` and mark the first ``floor(train_fraction * n)`` as 'train'."""
-    numbered, total = number_in_order(rows, order, partitions)
+    numbered, total = number_in_order(rows, order, partitions, drop)
     cut = math.floor(total * float(train_fraction))
     side = F.when(F.col("position") <= F.lit(cut), F.lit("train")).otherwise(F.lit("test"))
     return numbered.withColumn("side", side)

@@ -161,7 +161,7 @@ class ClassifierRun:
 def classifier_examples(rating_lines: DataFrame, classes: int = 20) -> tuple[DataFrame, DataFrame, int]:
     """Numbered, split and labelled examples, the label vocabulary and the count of excluded rows."""
     valid = valid_ratings(rating_lines, keep=("source_file", "line_no", "line"))
-    split = ordered_split(valid, C.FILE_ORDER, 0.9)
+    split = ordered_split(valid, C.FILE_ORDER, 0.9, drop=("line",))
     vocabulary = C.label_vocabulary(split, classes)
     examples = C.labelled_examples(split, vocabulary)
     total = split.count()

@@ -95,7 +95,7 @@ def random_split(spark, folder):
 
 def ordered_split(spark, folder):
     valid = RL.valid_ratings(_t(spark, folder, "rating_lines"), keep=("source_file", "line_no", "line"))
-    split = S.ordered_split(valid, ["source_file", "line_no", "line"], 0.9)
+    split = S.ordered_split(valid, ["source_file", "line_no", "line"], 0.9, drop=("line",))
     return split.select("position", "source_file", "line_no", "user_id", "product_id", "rating", "side")
 
 
