@@ -20,7 +20,6 @@ from recengine.sinks.catalog import replace_table
 from recengine.sinks.files import read_csv, write_by_category, write_csv
 from recengine.sources.categories import scan_categories
 from recengine.sources.exports import count_rejected_result_lines, parse_result_lines
-from recengine.operators.quality import count_ratings
 from recengine.sources.rating_lines import parse_rating_lines_strict, valid_ratings
 
 log = logging.getLogger(__name__)
@@ -40,14 +39,16 @@ class JobReport:
         return self.values[key]
 
 
-def parse_feed(lines: DataFrame, strict: bool, report: JobReport) -> DataFrame:
-    """Typed ratings of a feed: strict mode fails on the first bad line, drop mode counts and drops."""
-    if strict:
-        return parse_rating_lines_strict(lines)
-    counts = count_ratings(lines).first()
-    report["rating_lines"] = counts["total_lines"]
-    report["invalid_rating_lines"] = counts["invalid_lines"]
-    return valid_ratings(lines)
+def parse_feed(lines: DataFrame, strict: bool) -> DataFrame:
+    """Typed ratings of a feed: strict mode fails on the first bad line, drop mode drops bad lines."""
+    return parse_rating_lines_strict(lines) if strict else valid_ratings(lines)
+
+
+def count_dropped(lines: DataFrame, kept: DataFrame, report: JobReport) -> None:
+    """Record how many lines were read and dropped; ``kept`` should be persisted (its count is cheap)."""
+    total = lines.count()
+    report["rating_lines"] = total
+    report["invalid_rating_lines"] = total - kept.count()
 
 
 def recommend_with_categories(model: FactorModel, categories: DataFrame, k: int) -> DataFrame:
@@ -76,9 +77,9 @@ def train_recommend_publish(
     """
     shared_folder(spark)
     report = JobReport()
-    ratings = parse_feed(rating_lines, strict, report)
-    sided, train, holdout = persisted_split(ratings)
+    sided, train, holdout = persisted_split(parse_feed(rating_lines, strict))
     try:
+        count_dropped(rating_lines, sided, report)
         model = A.als_fit(train, settings)
         metrics = A.evaluate(model, holdout).first()
         report["test_rows"], report["scored_rows"] = metrics["test_rows"], metrics["scored_rows"]
@@ -121,7 +122,7 @@ def train_save_model(
     settings: A.AlsSettings = A.PUBLISH_SETTINGS,
 ) -> FactorModel:
     """Fit on the training split of the valid feed and save the factors for later jobs."""
-    sided, train, _ = persisted_split(parse_feed(rating_lines, False, JobReport()))
+    sided, train, _ = persisted_split(parse_feed(rating_lines, False))
     try:
         model = FactorModel.from_als(A.als_fit(train, settings))
     finally:
