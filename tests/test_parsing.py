@@ -125,3 +125,15 @@ def test_fast_validity_agrees_with_the_reasons(spark):
     checked = RL.check_rating_lines(lines).withColumn("fast", is_valid_rating_line("line"))
     mismatched = checked.where(F.col("fast") != F.col("reason").isNull()).collect()
     assert mismatched == []
+
+
+def test_approximate_matrix_size_is_within_five_percent(spark):
+    from conftest import data_dir
+    from recengine.plans import queries
+
+    folder = data_dir("sf0.01")
+    exact = queries.rating_matrix_size(spark, folder).first()
+    approx = queries.approx_matrix_size(spark, folder).first()
+    assert approx["ratings"] == exact["ratings"]
+    for name in ("users", "products", "pairs"):
+        assert abs(approx[f"{name}_estimate"] - exact[name]) <= 0.05 * exact[name]
