@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recengine.llm.mixing import take_documents
 from recengine.llm.repeated_substrings import remove_repeated_substrings
+from recengine.llm.vector_search import top_k, whole_numbers
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +21,15 @@ def _digest(cut: DataFrame) -> DataFrame:
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """Remove from each document the 100-byte strings that occurred earlier in the corpus."""
     return _digest(remove_repeated_substrings(_table(spark, folder, "documents")))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents so that their sources share the words 5 : 2 : 1, none more than tripled."""
+    taken = take_documents(_table(spark, folder, "documents"), weights=(5, 2, 1), most=3)
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = whole_numbers(_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
