@@ -2,7 +2,7 @@
 
 Suffixes of all texts can't be sorted together, so the work is dealt out:
 
-1. In each text some 32-byte strings are chosen as anchors, by content alone: two equal
+1. In each text some 24-byte strings are chosen as anchors, by content alone: two equal
    100-byte strings hold the same anchor at the same place. Text around anchors that occur
    once in the corpus can't repeat and is left aside.
 2. What remains is gathered in shards. Each shard gets a suffix array; neighbours in it with
@@ -29,7 +29,7 @@ from recengine.llm.spans import cut_spans, stamp
 from recengine.llm.suffix_arrays import common_prefixes, suffix_array
 from recengine.llm.text import flat, pieces, runs, spread, window_hashes, window_minima
 
-ANCHOR = 32
+ANCHOR = 24
 TASK_BYTES = 64 << 20
 
 
