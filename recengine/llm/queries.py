@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recengine.llm.mixing import take_documents
+from recengine.llm.quality import score, train
 from recengine.llm.repeated_substrings import remove_repeated_substrings
 from recengine.llm.vector_search import top_k, whole_numbers
 
+# Documents that score less count as bad: a text is given up only when that is likely.
+QUALITY_BAR = 0.3
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -33,3 +37,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     vectors = whole_numbers(_table(spark, folder, "embeddings"), "vec_id", "embedding")
     return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def held_out() -> Column:
+    """Whether a document's label is kept from training, to measure the classifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a classifier trained on the labels that aren't held out."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    scored = score(documents, train(documents.join(labels, "doc_id").where(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= QUALITY_BAR).cast("int").alias("predicted"))
