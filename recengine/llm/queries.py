@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recengine.llm.mixing import take_documents
+from recengine.llm.near_duplicates import near_duplicate_groups
 from recengine.llm.quality import score, train
 from recengine.llm.repeated_substrings import remove_repeated_substrings
 from recengine.llm.vector_search import top_k, whole_numbers
@@ -50,3 +51,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     scored = score(documents, train(documents.join(labels, "doc_id").where(~held_out())))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= QUALITY_BAR).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share 85% of their five-word shingles, and keep one of each group."""
+    return near_duplicate_groups(_table(spark, folder, "documents"), percent=85)
