@@ -21,22 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recengine.llm.text import LOWER, SPACE, WORD_BASE, flat, pieces, span_hashes, spread
+from recengine.llm.text import KIND, LOWER, WORD_BASE, flat, pieces, span_hashes, spread, word_runs
 
 WEIGHT_BITS = 18
 
 # N-grams that each word begins: the word, its pair, and the same for its shape.
 _PER_WORD = 4
 
-# Kinds of bytes: 0 white space, 1 marks, 2 digits, 3 upper case, 4 lower case and all non-ASCII.
-_KIND = np.full(256, 1, np.uint8)
-_KIND[SPACE] = 0
-_KIND[ord("0") : ord("9") + 1] = 2
-_KIND[ord("A") : ord("Z") + 1] = 3
-_KIND[ord("a") : ord("z") + 1] = 4
-_KIND[128:] = 4
-
-
 @dataclass(frozen=True)
 class Training:
     """Settings of the follow-the-regularised-leader rule, and the most texts it learns from."""
@@ -49,31 +40,19 @@ class Training:
     ridge: float = 0.01
 
 
-def _tokens(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of words and runs of marks, none crossing texts."""
-    kind = _KIND[data]
-    part = np.minimum(kind, 2)  # digits and letters stay together
-    change = np.ones(len(data) + 1, bool)
-    change[1:-1] = part[1:] != part[:-1]
-    change[borders] = True
-    edges = np.flatnonzero(change)
-    visible = part[edges[:-1]] > 0
-    return edges[:-1][visible], edges[1:][visible]
-
-
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The weight numbers of all n-grams, text by text, and the n + 1 borders of the texts."""
     data, borders = flat(column)
     if len(data) == 0:
         return np.zeros(0, np.int32), np.zeros(len(column) + 1, np.int64)
-    starts, ends = _tokens(data, borders)
+    starts, ends = word_runs(data, borders)
     first = np.searchsorted(starts, borders)
     word = span_hashes(LOWER[data], starts, ends)
     opening = np.zeros(len(word), bool)
     opening[first[:-1][np.diff(first) > 0]] = True
 
-    kind = _KIND[data[starts]].astype(np.uint64)
-    second = np.where(ends - starts > 1, _KIND[data[np.minimum(starts + 1, len(data) - 1)]], 0)
+    kind = KIND[data[starts]].astype(np.uint64)
+    second = np.where(ends - starts > 1, KIND[data[np.minimum(starts + 1, len(data) - 1)]], 0)
     shape = np.where(kind == 1, spread(word), kind * np.uint64(8) + second)
     shape = np.where((word == np.roll(word, 1)) & ~opening, np.uint64(7), shape)
 

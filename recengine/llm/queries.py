@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recengine.llm.mixing import take_documents
 from recengine.llm.near_duplicates import near_duplicate_groups
 from recengine.llm.quality import score, train
+from recengine.llm.repeated_chunks import remove_repeated_passages
 from recengine.llm.repeated_substrings import remove_repeated_substrings
+from recengine.llm.token_counts import count_tokens, read_vocabulary
+from recengine.llm.token_files import read_documents, write_tokens
 from recengine.llm.vector_search import top_k, whole_numbers
+from recengine.session import run_folder
 
 # Documents that score less count as bad: a text is given up only when that is likely.
 QUALITY_BAR = 0.3
 
+# The file in TOKENIZER_DIR that texts are encoded with.
+TOKENIZER = "word_bpe_49k.json"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -56,3 +65,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share 85% of their five-word shingles, and keep one of each group."""
     return near_duplicate_groups(_table(spark, folder, "documents"), percent=85)
+
+
+def _tokenizer() -> str:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        return file.read()
+
+
+def repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from each document the passages that occurred earlier, found by content-defined chunks."""
+    return _digest(remove_repeated_passages(_table(spark, folder, "documents")))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count words and word pieces of every document, to plan a token budget."""
+    return count_tokens(_table(spark, folder, "documents"), read_vocabulary(_tokenizer()))
+
+
+def tokenized(documents: DataFrame) -> DataFrame:
+    """Write documents as token files in the shared folder, and list them as the files hold them."""
+    folder = run_folder(documents.sparkSession, "tokens")
+    return read_documents(write_tokens(documents, _tokenizer(), folder, end_id=1), folder)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document as token ids in Arrow files and list the documents found in them."""
+    return tokenized(_table(spark, folder, "documents"))

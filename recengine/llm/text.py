@@ -26,6 +26,14 @@ _BYTE_VALUES = np.random.default_rng(11).integers(1, 2**63, 256).astype(np.uint6
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+# Kinds of bytes: 0 white space, 1 marks, 2 digits, 3 upper case, 4 lower case and all non-ASCII.
+KIND = np.full(256, 1, np.uint8)
+KIND[SPACE] = 0
+KIND[ord("0") : ord("9") + 1] = 2
+KIND[ord("A") : ord("Z") + 1] = 3
+KIND[ord("a") : ord("z") + 1] = 4
+KIND[128:] = 4
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -128,3 +136,15 @@ def words(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray
     ends_here[inner - 1] = ~blank[inner - 1]
     starts = np.flatnonzero(starts_here)
     return starts, np.flatnonzero(ends_here) + 1, np.searchsorted(starts, borders)
+
+
+def word_runs(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of words and runs of marks, none crossing texts."""
+    kind = KIND[data]
+    part = np.minimum(kind, 2)  # digits and letters stay together
+    change = np.ones(len(data) + 1, bool)
+    change[1:-1] = part[1:] != part[:-1]
+    change[borders] = True
+    edges = np.flatnonzero(change)
+    visible = part[edges[:-1]] > 0
+    return edges[:-1][visible], edges[1:][visible]
