@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recengine.llm.leaks import find_leaks
 from recengine.llm.mixing import take_documents
 from recengine.llm.near_duplicates import near_duplicate_groups
 from recengine.llm.quality import score, train
@@ -91,3 +92,8 @@ def tokenized(documents: DataFrame) -> DataFrame:
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document as token ids in Arrow files and list the documents found in them."""
     return tokenized(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """List the documents that hold a benchmark item, with its place in them."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
