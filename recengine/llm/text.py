@@ -148,3 +148,10 @@ def word_runs(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.nda
     edges = np.flatnonzero(change)
     visible = part[edges[:-1]] > 0
     return edges[:-1][visible], edges[1:][visible]
+
+
+def byte_characters() -> list[str]:
+    """How byte-level vocabularies write each byte: printable ones as themselves, others from 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(byte) if byte in plain else chr(next(others)) for byte in range(256)]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recengine.llm.text import LOWER, flat, pieces, span_hashes, word_runs
+from recengine.llm.text import LOWER, byte_characters, flat, pieces, span_hashes, word_runs
 
 
 @dataclass(frozen=True)
@@ -92,9 +92,7 @@ def count_pieces(automaton: Automaton, data: np.ndarray, starts: np.ndarray, end
 
 def read_vocabulary(definition: str) -> list[bytes]:
     """The pieces of a byte-level tokenizer's JSON file, without its marks for word ends."""
-    # Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    byte_of = {character: byte for byte, character in enumerate(byte_characters())}
     vocabulary = (piece.removesuffix("</w>") for piece in json.loads(definition)["model"]["vocab"])
     return [bytes(byte_of[c] for c in piece) for piece in vocabulary if all(c in byte_of for c in piece)]
 

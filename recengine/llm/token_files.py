@@ -12,8 +12,10 @@ that is run again, or twice, does no harm.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -25,45 +27,72 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from recengine.llm.text import pieces
+from recengine.llm.text import byte_characters, pieces
+
+ENCODED_BYTES = 4 << 20
+
+# Words and marks whose ids a task keeps at hand.
+REMEMBERED = 200_000
 
-ENCODED_BYTES = 8 << 20
-WORDS_AT_ONCE = 50_000
 SEQUENCES_AT_ONCE = 512
 
 MANIFEST = "part int, name string, n_documents long, n_ids long"
 _DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
 
-def encode(tokenizer: Tokenizer, texts: pa.Array, end_id: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, each with the end id after it, and how many each text has.
+class Encoder:
+    """Encodes texts word by word, for lower-casing byte-level tokenizers that drop white space.
 
-    For tokenizers that drop white space and never join what it separates: each different word
-    is encoded once, which gives the same ids as encoding the texts.
+    Such a tokenizer never joins what white space separates, so each different word needs encoding
+    once. It also parts letters from marks. A word of Latin letters with marks after it, but for
+    apostrophes and the marks of special tokens, goes to the tokenizer's model directly, letters
+    and marks apart; all other words take the tokenizer's whole way. The ids are the same.
     """
-    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    coded = words.flatten().dictionary_encode()
-    different = coded.dictionary.to_pylist()
-    found = []
-    for start in range(0, len(different), WORDS_AT_ONCE):
-        found += [np.array(e.ids, kind) for e in tokenizer.encode_batch_fast(different[start : start + WORDS_AT_ONCE], add_special_tokens=False)]
-    found.append(np.array([end_id], kind))
-    sizes = np.array([len(f) for f in found])
-    starts = np.cumsum(sizes) - sizes
-    per_text = pc.list_value_length(words).to_numpy()
-    # An extra word after each text stands for its end.
-    word = np.insert(coded.indices.to_numpy(), np.cumsum(per_text), len(found) - 1)
-    counts = sizes[word]
-    ends = np.cumsum(counts)
-    ids = np.concatenate(found)[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[word] - ends + counts, counts)]
-    last = np.cumsum(per_text + 1) - 1
-    return ids, np.diff(np.append(0, ends[last]))
+
+    _SIMPLE = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]*)([!-&(-/:;=?@[-`{}~]*)")
+
+    def __init__(self, definition: str, end_id: int):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32)
+        self.end = np.array([end_id], self.kind).tobytes()
+        model = self.tokenizer.model
+        byte_level = dict(enumerate(byte_characters()))
+
+        @lru_cache(REMEMBERED)
+        def part(characters: str) -> bytes:
+            spelled = characters.encode().decode("latin-1").translate(byte_level)
+            return np.array([token.id for token in model.tokenize(spelled)], self.kind).tobytes()
+
+        self.part = part
+
+    def word(self, word: str) -> bytes:
+        simple = self._SIMPLE.fullmatch(word)
+        if simple:
+            letters, marks = simple.groups()
+            return (self.part(letters.lower()) if letters else b"") + (self.part(marks) if marks else b"")
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+
+    def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with the end id after it, and how many each text has."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = words.flatten().dictionary_encode()
+        found = [*map(self.word, coded.dictionary.to_pylist()), self.end]
+        sizes = np.array([len(f) for f in found]) // self.kind.itemsize
+        starts = np.cumsum(sizes) - sizes
+        per_text = pc.list_value_length(words).to_numpy()
+        # An extra word after each text stands for its end.
+        word = np.insert(coded.indices.to_numpy(), np.cumsum(per_text), len(found) - 1)
+        counts = sizes[word]
+        ends = np.cumsum(counts)
+        ids = np.frombuffer(b"".join(found), self.kind)
+        ids = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[word] - ends + counts, counts)]
+        return ids, np.diff(np.append(0, ends[np.cumsum(per_text + 1) - 1]))
 
 
 def _write(folder: str, definition: str, length: int, end_id: int):
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        kind = np.dtype(np.uint16 if tokenizer.get_vocab_size() <= 2**16 else np.uint32)
+        encoder = Encoder(definition, end_id)
+        kind = encoder.kind
         schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))])
         part, name = TaskContext.get().partitionId(), uuid.uuid4().hex
         store, path = fs.FileSystem.from_uri(folder)
@@ -81,7 +110,7 @@ def _write(folder: str, definition: str, length: int, end_id: int):
             pa.ipc.new_file(document_stream, _DOCUMENTS) as document_file,
         ):
             for piece in pieces(batches, "text", ENCODED_BYTES):
-                ids, sizes = encode(tokenizer, piece.column("text"), end_id, kind)
+                ids, sizes = encoder.texts(piece.column("text"))
                 document_file.write_batch(pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(sizes)], schema=_DOCUMENTS))
                 n_documents, n_ids = n_documents + len(sizes), n_ids + len(ids)
                 held.append(ids)

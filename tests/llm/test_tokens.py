@@ -25,7 +25,7 @@ def definition():
 
 def made_up():
     rng = random.Random(4)
-    parts = ["the", "The", "n't", "it's", "'s", "Ünï", "é", "́x", "İΣ", "中文字", "123", "a1b2", "...", " ", " y", "<|endoftext|>", "<|ENDOFTEXT|>", "\0", "👩‍👧", "ing.", '"']
+    parts = ["the", "The", "n't", "it's", "'s", "Ünï", "é", "́x", "İΣ", "中文字", "123", "a1b2", "...", " ", " y", "<|endoftext|>", "<|ENDOFTEXT|>", "\0", "👩‍👧", "ing.", '"', "Ação!!", "ßẞ", "ǅ", "×", "<", "|", "a|b", "ÀB%%%", "x-y", "İ", "ŉ", "_", "^^"]
     rows = [(i, "".join(rng.choice(parts) + rng.choice(("", " ", "\n", "\t ", "\x0b")) for _ in range(rng.randrange(400)))) for i in range(200)]
     return rows + [(300, None), (301, ""), (302, " \n"), (303, "word " * 100_000), (5, "again"), (5, "again"), (None, "no id")]
 
