@@ -128,10 +128,10 @@ def typed_rating(fields: Column) -> Column:
 
 
 def event_time(fields: Column) -> Column:
-    """Field 4 as epoch seconds when present and an integer after trimming, else null."""
+    """Field 4 as epoch seconds when it is an integer in the years 1 to 9999, else null."""
     text = trim_spaces(field(fields, 3))
     seconds = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
-    return F.timestamp_seconds(seconds)
+    return F.timestamp_seconds(F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds))
 
 
 def category_fields(line: Column | str, separator: str = ",") -> Column:

@@ -10,22 +10,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def dot(left: Column | str, right: Column | str, rank: int | None = None) -> Column:
-    """Dot product in double precision.
-
-    With a known ``rank`` the sum is unrolled into plain arithmetic, which stays
-    inside whole-stage code generation; otherwise a higher-order function folds
-    over the element-wise products.
-    """
+def dot(left: Column | str, right: Column | str) -> Column:
+    """Dot product of whole vectors in double precision; null if one is null, an error if lengths differ."""
     a, b = _col(left), _col(right)
-    if rank is not None:
-        terms = [F.get(a, i).cast("double") * F.get(b, i).cast("double") for i in range(rank)]
-        total = terms[0]
-        for term in terms[1:]:
-            total = total + term
-        return total
+    unequal = a.isNotNull() & b.isNotNull() & (F.size(a) != F.size(b))
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
-    return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+    total = F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+    return F.when(unequal, F.raise_error(F.lit("vectors of unequal length")).cast("double")).otherwise(total)
 
 
 def has_bad_element(features: Column | str) -> Column:

@@ -16,6 +16,7 @@ batches of aggregated rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ from recengine.functions.vectors import has_bad_element, is_zero_vector
 from recengine.session import shared_folder
 from recengine.sources.tables import FACTORS
 
+_MARKER = "kind string, saved string"
 
 
 @dataclass
@@ -50,25 +52,30 @@ class FactorModel:
         return cls.from_tables(model.userFactors, model.itemFactors)
 
     def save(self, path: str, overwrite: bool = False) -> None:
-        """Write both factor tables and a metadata marker; refuse an existing model unless ``overwrite``."""
+        """Save the model; refuse an existing one unless ``overwrite``.
+
+        The tables go to a new folder, and the marker that names it is written last: a save that
+        stops halfway leaves the old model, or none, but never a mixed one.
+        """
         mode = "overwrite" if overwrite else "errorifexists"
         spark = self.user_factors.sparkSession
         root = path.rstrip("/")
-        marker = spark.createDataFrame([("factor-model", 1)], "kind string, version int")
-        # The marker goes first so that an existing model is detected before any table is touched.
+        saved = f"saved-{uuid.uuid4().hex[:12]}"
+        self.user_factors.write.parquet(f"{root}/{saved}/user_factors")
+        self.product_factors.write.parquet(f"{root}/{saved}/product_factors")
+        marker = spark.createDataFrame([("factor-model", saved)], _MARKER)
         marker.coalesce(1).write.mode(mode).json(f"{root}/metadata")
-        self.user_factors.write.mode("overwrite").parquet(f"{root}/user_factors")
-        self.product_factors.write.mode("overwrite").parquet(f"{root}/product_factors")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
         """Load a saved model; a missing or incomplete folder raises instead of returning nothing."""
         root = path.rstrip("/")
-        meta = spark.read.schema("kind string, version int").json(f"{root}/metadata").collect()
+        meta = spark.read.schema(_MARKER).json(f"{root}/metadata").collect()
         if not meta or meta[0]["kind"] != "factor-model":
             raise ValueError(f"no factor model at {path}")
-        users = spark.read.schema(FACTORS).parquet(f"{root}/user_factors")
-        products = spark.read.schema(FACTORS).parquet(f"{root}/product_factors")
+        saved = f"{root}/{meta[0]['saved']}"
+        users = spark.read.schema(FACTORS).parquet(f"{saved}/user_factors")
+        products = spark.read.schema(FACTORS).parquet(f"{saved}/product_factors")
         return cls(users, products)
 
     def sides(self) -> DataFrame:
@@ -84,8 +91,8 @@ def validate_factors(factors: DataFrame, side: str, rank: int = 10) -> DataFrame
     stats = factors.agg(
         F.count("*").alias("vectors"),
         F.countDistinct("id").alias("distinct_ids"),
-        F.min(F.size(features)).cast("int").alias("min_length"),
-        F.max(F.size(features)).cast("int").alias("max_length"),
+        F.min(F.when(features.isNotNull(), F.size(features))).cast("int").alias("min_length"),
+        F.max(F.when(features.isNotNull(), F.size(features))).cast("int").alias("max_length"),
         F.count_if(features.isNull()).alias("null_vectors"),
         F.count_if(features.isNotNull() & has_bad_element(features)).alias("bad_vectors"),
         F.count_if(features.isNotNull() & is_zero_vector(features)).alias("zero_vectors"),
@@ -106,10 +113,12 @@ def validate_factor_model(model: FactorModel, rank: int = 10) -> DataFrame:
 
 
 def factor_rank(factors: DataFrame) -> int:
-    row = factors.select(F.size("features").alias("r")).where(F.col("r") > 0).first()
-    if row is None:
-        raise ValueError("factor table holds no vectors")
-    return int(row["r"])
+    """The length that all vectors have; an error if they differ or there are none."""
+    length = factors.where("features is not null").select(F.size("features").alias("n"))
+    shortest, longest = length.agg(F.min("n"), F.max("n")).first()
+    if not longest or shortest != longest:
+        raise ValueError(f"factor vectors have {shortest} to {longest} elements")
+    return int(longest)
 
 
 def _upper_pairs(rank: int) -> list[tuple[int, int]]:

@@ -4,23 +4,20 @@
   buckets; buckets below 8000 train. It is a projection, so it costs no
   shuffle and is identical on every run and every cluster layout.
 * :func:`ordered_split` numbers rows in file order without a single-partition
-  window: rows are range-partitioned on the order key (a huge file is spread
-  over many partitions), numbered inside each partition, and shifted by the
-  sizes of the partitions before them. Only one row per partition reaches the
-  driver.
+  window over the rows: they are numbered within blocks of lines (a huge file
+  is spread over many), and shifted by the counts of the blocks before.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recengine.functions.hashing import DEFAULT_SEED, in_training, split_bucket
-from recengine.session import shared_folder
 
-_LOW_BITS = (1 << 33) - 1
+BLOCK_LINES = 1_000_000
 
 
 def random_split(ratings: DataFrame, train_fraction: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -52,54 +49,33 @@ def persisted_split(ratings: DataFrame, train_fraction: float = 0.8, seed: int =
     return sided, train, holdout
 
 
-def number_in_order(
-    rows: DataFrame, order: list[str], partitions: int | None = None, drop: tuple[str, ...] = ()
-) -> tuple[DataFrame, int]:
+def number_in_order(rows: DataFrame, order: list[str], drop: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
     """Add ``position``, the 1-based place of each row in ``order`` (ties broken arbitrarily).
 
-    Returns the numbered rows and their total count. The numbered rows are
-    checkpointed so that the partition layout the offsets were computed from
-    is the one the positions are read from; columns in ``drop`` (needed only
-    for ordering) are left out of the checkpoint.
+    ``order`` starts with the file and the line number. Lines are counted per block of
+    ``BLOCK_LINES`` numbers; the few counts give each block's offset, and rows are numbered within
+    their block. Returns the numbered rows, without the columns in ``drop``, and their count.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    # As many ranges as the input has scan partitions (each about one file split), at least
-    # the shuffle partition count: range sizes then follow the data, not a constant.
-    parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.rdd.getNumPartitions())
-    # Range partitioning samples its input before shuffling it; keep the input
-    # so it is computed once for both passes.
-    rows = rows.persist()
-    ranged = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    row_id = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_row_id", row_id)
-    tagged = tagged.withColumn("_part", F.shiftright(F.col("_row_id"), 33)).withColumn(
-        "_local", F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS))
-    )
-    fixed = tagged.drop(*drop).checkpoint(eager=True)
-    rows.unpersist()
-    # One small row per partition travels to the driver to compute running offsets.
-    sizes = sorted((r["_part"], r["_n"]) for r in fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
-    offsets, running = [], 0
-    for part, n in sizes:
-        offsets.append((part, running))
-        running += n
-    offset_table = spark.createDataFrame(offsets or [(0, 0)], "_part long, _offset long")
-    numbered = fixed.join(F.broadcast(offset_table), "_part").withColumn(
-        "position", (F.col("_offset") + F.col("_local") + F.lit(1)).cast("bigint")
-    )
-    return numbered.drop("_row_id", "_part", "_local", "_offset"), running
+    file, line = order[:2]
+    block = F.floor(F.col(line) / BLOCK_LINES).alias("_block")
+    counts = rows.groupBy(file, block).agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy(file, "_block").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(file, "_block", F.coalesce(before, F.lit(0)).alias("_before"))
+    local = F.row_number().over(Window.partitionBy(file, "_block").orderBy(*order))
+    numbered = rows.withColumn("_block", block).withColumn("_local", local).drop(*drop).join(offsets, [file, "_block"])
+    numbered = numbered.withColumn("position", (F.col("_before") + F.col("_local")).cast("bigint"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return numbered.select(*(c for c in rows.columns if c not in drop), "position"), total
 
 
 def ordered_split(
     rows: DataFrame,
     order: list[str],
     train_fraction: float = 0.9,
-    partitions: int | None = None,
     drop: tuple[str, ...] = (),
 ) -> DataFrame:
     """Number rows in ``order`` and mark the first ``floor(train_fraction * n)`` as 'train'."""
-    numbered, total = number_in_order(rows, order, partitions, drop)
+    numbered, total = number_in_order(rows, order, drop)
     cut = math.floor(total * float(train_fraction))
     side = F.when(F.col("position") <= F.lit(cut), F.lit("train")).otherwise(F.lit("test"))
     return numbered.withColumn("side", side)

@@ -172,13 +172,12 @@ def classifier_examples(rating_lines: DataFrame, classes: int = 20) -> tuple[Dat
 
 
 def classifier_train(
-    rating_lines: DataFrame, classes: int = 20, seed: int = 42, model_path: str | None = None, max_iter: int = 50
+    rating_lines: DataFrame, classes: int = 20, seed: int = 42, model_path: str | None = None, max_iter: int = 100
 ) -> ClassifierRun:
     """Build examples, fit the network on the first 90% and score the holdout examples."""
     examples, vocabulary, excluded = classifier_examples(rating_lines, classes)
-    n_classes = vocabulary.count()
     train = examples.where(F.col("side") == "train")
-    model = C.fit_classifier(train, max(n_classes, 2), seed=seed, max_iter=max_iter)
+    model = C.fit_classifier(train, classes, seed=seed, max_iter=max_iter)
     if model_path:
         model.write().overwrite().save(model_path)
     holdout = examples.where(F.col("side") == "test")

@@ -131,11 +131,11 @@ def preview_ratings(spark, folder):
 
 
 def upsert_latest_ratings(spark, folder):
-    """Merge the whole export into a latest-rating table, then merge it again: the rerun changes nothing."""
+    """Merge the whole export into a latest-rating table, and again as the same delivery: that changes nothing."""
     records = _t(spark, folder, "rating_records")
     path = run_folder(spark, "latest-ratings")
-    U.upsert_latest_ratings(spark, path, records)
-    return U.upsert_latest_ratings(spark, path, records).select(
+    U.upsert_latest_ratings(spark, path, records, "export")
+    return U.upsert_latest_ratings(spark, path, records, "export").select(
         "user_id", "product_id", "rating", "rated_at", "rating_count"
     )
 
@@ -163,8 +163,8 @@ def merge_category_updates(spark, folder):
     lines = _t(spark, folder, "category_lines")
     parsed = CATS.scan_categories(lines, keep=("landed_at", "source_file", "line_no"))
     path = run_folder(spark, "category-dimension")
-    U.upsert_categories(spark, path, parsed)
-    result = U.upsert_categories(spark, path, parsed)
+    U.upsert_categories(spark, path, parsed, "landed")
+    result = U.upsert_categories(spark, path, parsed, "landed")
     return result.select("product_id", "category", "channel", "source_file", "line_no")
 
 
@@ -232,7 +232,7 @@ def refresh_category_export(spark, folder):
     enriched = _enriched(spark, folder)
     path = run_folder(spark, "category-export")
     FILES.write_by_category(enriched, path)
-    FILES.write_by_category(R.recommendations_in_category(enriched, "books"), path)
+    FILES.replace_category(enriched, path, "books")
     return FILES.read_by_category(spark, path, ENRICHED_RESULT, value="books")
 
 
@@ -281,12 +281,12 @@ def recommend_top10_with_category(spark, folder):
 
 def score_pairs(spark, folder):
     pairs = _t(spark, folder, "stored_predictions").select("user_id", "product_id")
-    return P.score_pairs(pairs, _model(spark, folder), rank=10)
+    return P.score_pairs(pairs, _model(spark, folder))
 
 
 def evaluate_saved_model(spark, folder):
     holdout = S.holdout_part(RR.clean_ratings(_t(spark, folder, "rating_records")))
-    return P.evaluate_factor_model(holdout, _model(spark, folder), rank=10)
+    return P.evaluate_factor_model(holdout, _model(spark, folder))
 
 
 def validate_factor_model(spark, folder):
@@ -407,12 +407,17 @@ def classifier_train_evaluate(spark, folder):
 # ---- streams -------------------------------------------------------------------------------
 
 
+def _landing(folder):
+    """The rating lines as a pattern, which the stream source takes for one file and for a folder of files."""
+    return f"{folder}/rating_lines.parque[t]"
+
+
 def ingest_rating_lines_stream(spark, folder):
     """Stream the landed rating lines into a typed table; a second run resumes and adds nothing."""
     root = run_folder(spark, "ingest")
     for _ in range(2):
         STREAM.ingest_rating_lines(
-            spark, folder, f"{root}/ratings", f"{root}/quarantine", f"{root}/checkpoint", glob="rating_lines.parquet"
+            spark, _landing(folder), f"{root}/ratings", f"{root}/quarantine", f"{root}/checkpoint"
         )
     return STREAM.read_ingested(spark, f"{root}/ratings")
 
@@ -420,9 +425,7 @@ def ingest_rating_lines_stream(spark, folder):
 def stream_upsert_latest_ratings(spark, folder):
     root = run_folder(spark, "latest-stream")
     for _ in range(2):
-        STREAM.upsert_latest_ratings_stream(
-            spark, folder, f"{root}/latest", f"{root}/checkpoint", glob="rating_lines.parquet"
-        )
+        STREAM.upsert_latest_ratings_stream(spark, _landing(folder), f"{root}/latest", f"{root}/checkpoint")
     return STREAM.read_latest(spark, f"{root}/latest")
 
 

@@ -46,6 +46,12 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whatever storage its path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def run_database(spark: SparkSession, purpose: str) -> str:
     """Create a fresh catalog database whose tables live under the shared folder."""
     name = f"{purpose}_{uuid.uuid4().hex[:12]}"

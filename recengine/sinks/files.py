@@ -43,6 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
         spark.read.schema(schema)
         .options(header="false", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .option("nullValue", "\u0000")
+        .option("multiLine", True)  # quoted text may hold line breaks
         .option("sep", sep)
         .csv(path)
     )
@@ -77,6 +78,13 @@ def write_by_category(
     )
 
 
+def replace_category(df: DataFrame, path: str, value: str, column: str = "category", sep: str = ",") -> None:
+    """Replace one value's folder by its rows in ``df``, also if there are none left; others stay."""
+    unsafe = "\"#%'*/:=?\\{[]^\x7f"  # what Spark writes as %XX in folder names, with control characters
+    name = "".join(f"%{ord(c):02X}" if c in unsafe or c < " " else c for c in value)
+    write_csv(df.where(F.col(column) == F.lit(value)), f"{path.rstrip('/')}/{column}_key={name}", sep=sep)
+
+
 def read_by_category(
     spark: SparkSession, path: str, schema: T.StructType, column: str = "category", value: str | None = None
 ) -> DataFrame:

@@ -95,3 +95,34 @@ def test_hot_product_is_aggregated_not_gathered(spark):
     products = spark.createDataFrame([(7, [0.5, 0.25])], SCHEMA)
     plan = plan_text(solve_user_factors(ratings, products))
     assert "partial_sum" in plan
+
+
+def test_vectors_are_scored_whole_and_unequal_lengths_fail(spark):
+    import pytest
+
+    from recengine.operators.factors import FactorModel, factor_rank
+    from recengine.operators.predictions import score_pairs
+
+    schema = "id bigint, features array<float>"
+    long = spark.createDataFrame([(1, [1.0] * 12)], schema)
+    pairs = spark.createDataFrame([(1, 1)], "user_id int, product_id int")
+    assert score_pairs(pairs, FactorModel.from_tables(long, long)).first().score == 12.0
+    short = spark.createDataFrame([(1, [1.0] * 10)], schema)
+    with pytest.raises(Exception, match="unequal length"):
+        score_pairs(pairs, FactorModel.from_tables(long, short)).collect()
+    with pytest.raises(ValueError):
+        factor_rank(long.union(short))
+
+
+def test_a_save_that_stops_halfway_leaves_the_old_model(spark, scratch):
+    from recengine.operators.factors import FactorModel
+
+    schema = "id bigint, features array<float>"
+    old = spark.createDataFrame([(1, [1.0])], schema)
+    FactorModel.from_tables(old, old).save(f"{scratch}/model")
+    broken = old.selectExpr("id", "array(cast(raise_error('made-up fault') as float)) AS features")
+    try:
+        FactorModel(old.selectExpr("id + 1 AS id", "features"), broken).save(f"{scratch}/model", overwrite=True)
+    except Exception as fault:
+        assert "made-up fault" in str(fault)
+    assert {r.id for r in FactorModel.load(spark, f"{scratch}/model").sides().collect()} == {1}

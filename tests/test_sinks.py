@@ -120,3 +120,14 @@ def test_table_sample_is_a_sub_multiset(spark, scratch):
     sample = [tuple(r) for r in export_table_sample(spark, table, scratch, 50).collect()]
     assert len(sample) == 50 and set(sample) <= set(rows)
     assert len(glob.glob(f"{scratch}/part-*")) == 1
+
+
+def test_replaced_category_can_become_empty_and_text_keeps_line_breaks(spark, scratch):
+    rows = [(1, 2, 0.5, 1, "a/b: c", "two\nlines"), (1, 3, 0.5, 2, "other", "x")]
+    df = spark.createDataFrame(rows, ENRICHED_RESULT)
+    FILES.write_by_category(df, scratch)
+    assert sorted(tuple(r) for r in FILES.read_by_category(spark, scratch, ENRICHED_RESULT).collect()) == rows
+    FILES.replace_category(df, scratch, "a/b: c")
+    assert [tuple(r) for r in FILES.read_by_category(spark, scratch, ENRICHED_RESULT, value="a/b: c").collect()] == rows[:1]
+    FILES.replace_category(df.limit(0), scratch, "a/b: c")
+    assert [tuple(r) for r in FILES.read_by_category(spark, scratch, ENRICHED_RESULT).collect()] == rows[1:]

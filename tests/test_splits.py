@@ -22,7 +22,7 @@ def test_positions_follow_order_even_in_one_huge_file(spark):
         F.when(F.col("id") < 4000, F.lit("big")).otherwise(F.lit("small")).alias("source_file"),
         (F.lit(10000) - F.col("id")).alias("line_no"),
     ).repartition(7)
-    numbered, total = number_in_order(rows, ["source_file", "line_no"], partitions=5)
+    numbered, total = number_in_order(rows, ["source_file", "line_no"])
     got = [r["line_no"] for r in numbered.orderBy("position").collect()]
     assert total == 5000
     assert [r["position"] for r in numbered.orderBy("position").collect()] == list(range(1, 5001))
@@ -54,7 +54,16 @@ def test_split_bucket_value(spark):
     assert row["bucket"] == want
 
 
-def test_ordered_split_has_no_single_partition_window(spark):
+def test_only_the_counts_of_an_ordered_split_meet_in_one_partition(spark):
     rows = spark.range(100).select(F.lit("f").alias("source_file"), F.col("id").alias("line_no"))
     plan = plan_text(ordered_split(rows, ["source_file", "line_no"], 0.9))
-    assert "SinglePartition" not in plan
+    assert plan.count("SinglePartition") <= 1
+    assert "hashpartitioning(source_file" in plan
+
+
+def test_positions_run_on_over_blocks_and_files(spark):
+    rows = [(f, n) for f in ("a", "b") for n in (1, 2, 999_999, 1_000_000, 1_000_001, 5_000_000)]
+    numbered, total = number_in_order(spark.createDataFrame(rows[::-1], "source_file string, line_no long"), ["source_file", "line_no"])
+    assert total == 12
+    assert [tuple(r)[:2] for r in sorted(numbered.collect(), key=lambda r: r.position)] == rows
+    assert sorted(r.position for r in numbered.collect()) == list(range(1, 13))

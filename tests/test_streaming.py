@@ -47,3 +47,29 @@ def test_latest_rating_stream_ignores_late_lines(spark):
     S.upsert_latest_ratings_stream(*args, files_per_batch=1)
     got = {(r["user_id"], r["product_id"]): r["rating"] for r in S.read_latest(spark, f"{root}/latest").collect()}
     assert got == {(1, 10): 4.0, (1, 11): 5.0}
+
+
+def test_streams_survive_bad_first_batches_and_times_out_of_range(spark):
+    # Made-up lines: nothing valid at first, then a time in microseconds instead of seconds.
+    root = run_folder(spark, "stream-test")
+    landing = f"{root}/landing"
+    _land(spark, landing, "a", [("f1.txt", 1, DAY, "bad line")])
+    latest = (spark, landing, f"{root}/latest", f"{root}/ckpt-1")
+    ingest = (spark, landing, f"{root}/ratings", f"{root}/quarantine", f"{root}/ckpt-2")
+    S.upsert_latest_ratings_stream(*latest)
+    S.ingest_rating_lines(*ingest)
+    assert S.read_latest(spark, f"{root}/latest").count() == S.read_ingested(spark, f"{root}/ratings").count() == 0
+    _land(spark, landing, "b", [("f2.txt", 1, DAY, "1|10|4.0|1767225600000000")])
+    S.upsert_latest_ratings_stream(*latest)
+    S.ingest_rating_lines(*ingest)
+    assert [r.event_time for r in S.read_ingested(spark, f"{root}/ratings").collect()] == [None]
+    assert [r.rating for r in S.read_latest(spark, f"{root}/latest").collect()] == [4.0]
+
+
+def test_stream_queries_read_a_folder_of_part_files(spark, sf0001, scratch):
+    from recengine.plans import queries
+
+    spark.read.parquet(f"{sf0001}/rating_lines.parquet").repartition(3).write.parquet(f"{scratch}/t/rating_lines.parquet")
+    for query in (queries.ingest_rating_lines_stream, queries.stream_upsert_latest_ratings):
+        one, many = (sorted(map(str, query(spark, folder).collect())) for folder in (sf0001, f"{scratch}/t"))
+        assert one == many and one
