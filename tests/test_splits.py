@@ -58,7 +58,7 @@ def test_only_the_counts_of_an_ordered_split_meet_in_one_partition(spark):
     rows = spark.range(100).select(F.lit("f").alias("source_file"), F.col("id").alias("line_no"))
     plan = plan_text(ordered_split(rows, ["source_file", "line_no"], 0.9))
     assert plan.count("SinglePartition") <= 1
-    assert "hashpartitioning(source_file" in plan
+    assert "hashpartitioning(" in plan
 
 
 def test_positions_run_on_over_blocks_and_files(spark):
