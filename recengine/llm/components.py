@@ -1,7 +1,11 @@
-"""Connected components of pairs, by repeated grouping and joining."""
+"""Links between rows: finding them within groups, and the connected components they form."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +30,32 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == state:
             return edges
         state = now
+
+
+def grouped(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each key, from batches sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else []
+        for a, b in zip(starts, np.append(starts[1:], len(keys))):
+            if held and held[-1].column(key)[0].as_py() != keys[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def spanning_links(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Links that connect all that is similar: who is reached once is never searched for again."""
+    waiting = np.arange(n)
+    while len(waiting):
+        reached, waiting = [int(waiting[0])], waiting[1:]
+        while reached and len(waiting):
+            one = reached.pop()
+            near = similar(one, waiting)
+            if near.any():
+                yield one, waiting[near]
+                reached += waiting[near].tolist()
+                waiting = waiting[~near]

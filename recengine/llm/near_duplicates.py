@@ -13,14 +13,14 @@ Clusters too large for one task are compared node by node instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recengine.llm.components import connected_components
+from recengine.llm.components import connected_components, grouped, spanning_links
 from recengine.llm.text import LOWER, WORD_BASE, flat, pieces, span_hashes, spread, words
 
 SHINGLE = 5
@@ -83,35 +83,6 @@ def _prints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _grouped(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The rows of each key, from batches sorted by it."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch.column(key).to_numpy()
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else []
-        for a, b in zip(starts, np.append(starts[1:], len(keys))):
-            if held and held[-1].column(key)[0].as_py() != keys[a]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _spanning_links(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-    """Links that connect all that is similar: who is reached once is never searched for again."""
-    waiting = np.arange(n)
-    while len(waiting):
-        reached, waiting = [int(waiting[0])], waiting[1:]
-        while reached and len(waiting):
-            one = reached.pop()
-            near = similar(one, waiting)
-            if near.any():
-                yield one, waiting[near]
-                reached += waiting[near].tolist()
-                waiting = waiting[~near]
-
-
 def _links(pairs: Iterable[tuple[np.ndarray, int, np.ndarray]]) -> pa.RecordBatch:
     pairs = [(np.full(len(others), ids[one]), ids[others]) for ids, one, others in pairs]
     a, b = (np.concatenate(side) for side in zip(*pairs)) if pairs else [np.zeros(0, np.int64)] * 2
@@ -120,18 +91,18 @@ def _links(pairs: Iterable[tuple[np.ndarray, int, np.ndarray]]) -> pa.RecordBatc
 
 def _compare_sketches(least: float):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node in _grouped(batches, "node"):
+        for node in grouped(batches, "node"):
             ids = node.column("doc_id").to_numpy()
             sketch = node.column("sketch").combine_chunks().flatten().to_numpy().reshape(len(ids), TOKENS)
             similar = lambda one, others: (sketch[others] == sketch[one]).sum(axis=1) >= least * TOKENS
-            yield _links((ids, one, others) for one, others in _spanning_links(len(ids), similar))
+            yield _links((ids, one, others) for one, others in spanning_links(len(ids), similar))
 
     return compare
 
 
 def _compare_sets(percent: int):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cluster in _grouped(batches, "cluster"):
+        for cluster in grouped(batches, "cluster"):
             ids = cluster.column("doc_id").to_numpy()
             sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in cluster.column("shingles").combine_chunks()]
             sizes = np.array([len(s) for s in sets])
@@ -150,7 +121,7 @@ def _compare_sets(percent: int):
                 marked[own] = False
                 return 100 * shared >= percent * (sizes[others] + len(own) - shared)
 
-            yield _links((ids, one, others) for one, others in _spanning_links(len(ids), similar))
+            yield _links((ids, one, others) for one, others in spanning_links(len(ids), similar))
 
     return compare
 

@@ -13,6 +13,7 @@ from recengine.llm.near_duplicates import near_duplicate_groups
 from recengine.llm.quality import score, train
 from recengine.llm.repeated_chunks import remove_repeated_passages
 from recengine.llm.repeated_substrings import remove_repeated_substrings
+from recengine.llm.similar_lines import distinct_lines
 from recengine.llm.token_counts import count_tokens, read_vocabulary
 from recengine.llm.token_files import read_documents, write_tokens
 from recengine.llm.vector_search import top_k, whole_numbers
@@ -68,6 +69,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(_table(spark, folder, "documents"), percent=85)
 
 
+def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """List the lines of each document that no earlier line resembles by up to two edits."""
+    return distinct_lines(_table(spark, folder, "documents"), edits=2)
+
+
 def _tokenizer() -> str:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
         return file.read()
