@@ -194,7 +194,7 @@ def _merge(rows: pa.Table, length: int, alone: bool) -> pa.RecordBatch:
         first = first[np.searchsorted(known, windows)]
         repeats = (ids[row] != ids[row[first]]) | (place != place[first])
         edge = np.append(True, (row[1:] != row[:-1]) | (repeats[1:] != repeats[:-1]))
-        begin = np.flatnonzero(edge)
+        begin = np.flatnonzero(edge[: len(at)])
         end = np.append(begin[1:], len(at))
         begin, end = begin[repeats[begin]], end[repeats[begin]]
         key = _scattered(ids[row[begin]], place[begin])

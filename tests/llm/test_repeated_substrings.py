@@ -53,6 +53,14 @@ def test_copies_of_a_row_and_rows_without_id_stay_whole(spark):
     assert got == [(0, 0), (1, 0), (1, 0), (2, 300)]
 
 
+@pytest.mark.parametrize("limits", [module.Limits(700, 100_000), module.Limits(700, 900)])
+def test_one_passage_shared_by_all_texts(spark, limits):
+    text = "".join(random.Random(6).choices("abcdefgh", k=100))
+    documents = spark.createDataFrame([(i, text) for i in range(200)], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in module.remove_repeated_substrings(documents, 100, limits).collect()}
+    assert got == {i: 100 * (i > 0) for i in range(200)}
+
+
 def test_empty_table(spark):
     assert module.remove_repeated_substrings(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
