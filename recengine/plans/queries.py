@@ -271,6 +271,11 @@ def approx_top_products_per_user(spark, folder):
     return K.approx_top_k_by_dot(model.user_factors, model.product_factors, 10)
 
 
+def similar_products(spark, folder):
+    """The ten products closest in direction to each product, for 'more like this' lists."""
+    return K.similar_items(_model(spark, folder).product_factors, 10)
+
+
 def recommend_top10_with_category(spark, folder):
     """Top 10 per user from the saved model with category and channel; replaces table channel_result."""
     model = _model(spark, folder)

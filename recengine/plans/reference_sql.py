@@ -24,7 +24,12 @@ from recengine.operators.recommendations import (
     category_rating_summary_sql,
     unified_ratings_sql,
 )
-from recengine.operators.topk import TOP_PRODUCTS_PER_USER_SQL, TOP_USERS_PER_PRODUCT_SQL, _top_sql
+from recengine.operators.topk import (
+    SIMILAR_PRODUCTS_SQL,
+    TOP_PRODUCTS_PER_USER_SQL,
+    TOP_USERS_PER_PRODUCT_SQL,
+    _top_sql,
+)
 from recengine.operators.tuning import BEST_TRIAL_SQL
 from recengine.operators.upsert import UPSERT_LATEST_RATINGS_SQL
 from recengine.sources.categories import (
@@ -186,6 +191,7 @@ REFERENCE_SQL = {
     "regression_metrics": REGRESSION_METRICS_SQL,
     "top_products_per_user": TOP_PRODUCTS_PER_USER_SQL,
     "top_users_per_product": TOP_USERS_PER_PRODUCT_SQL,
+    "similar_products": SIMILAR_PRODUCTS_SQL,
     "score_pairs": SCORE_PAIRS_SQL,
     "preview_ratings": PREVIEW_RATINGS_SQL,
     "count_ratings": COUNT_RATINGS_SQL,
