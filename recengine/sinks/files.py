@@ -4,8 +4,8 @@ Per-category export is one parallel write with ``partitionBy`` on a copy of
 the category column (``category_key``) and dynamic partition overwrite: the
 folders of categories present in the written rows are replaced, every other
 folder is left byte for byte as it was. Files keep the category column, so
-each folder is self-contained. Writers are assigned per category in
-proportion to its row count, so a large category is written by many tasks.
+each folder is self-contained. One shuffle brings a category's rows together,
+and a large category is still written by many tasks.
 """
 
 from __future__ import annotations
@@ -49,6 +49,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
     )
 
 
+def gathered_by_category(df: DataFrame, column: str = "category") -> DataFrame:
+    """Rows with a category and its copy ``<column>_key``, each category's rows brought together.
+
+    Adaptive execution splits a category that holds more than one task should
+    write, and joins small ones, from the sizes it sees in this one shuffle.
+    """
+    rows = exportable(df) if column == "category" else df.where(F.col(column).isNotNull() & (F.col(column) != ""))
+    return rows.withColumn(f"{column}_key", F.col(column)).hint("rebalance", f"{column}_key")
+
+
 def write_by_category(
     df: DataFrame, path: str, column: str = "category", sep: str = ",", rows_per_writer: int = 1_000_000
 ) -> None:
@@ -56,21 +66,14 @@ def write_by_category(
 
     Folders are ``<column>_key=<value>`` (Spark escapes '/' and other unsafe
     characters). Only folders of values present in ``df`` are replaced.
-    Each category is spread over ``ceil(rows / rows_per_writer)`` writer
-    tasks, from a per-category count, so a category holding most of the rows
-    is written in parallel while a small one stays a single file.
+    Files hold at most ``rows_per_writer`` rows.
     """
     key = f"{column}_key"
-    rows = exportable(df) if column == "category" else df.where(F.col(column).isNotNull() & (F.col(column) != ""))
-    rows = rows.withColumn(key, F.col(column))
-    writers = rows.groupBy(key).agg(
-        F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(rows_per_writer))).cast("int").alias("_writers")
-    )
-    salted = rows.join(writers, key).withColumn("_writer", F.pmod(F.xxhash64(*df.columns), F.col("_writers")))
-    spread = salted.repartition(key, "_writer").drop("_writers", "_writer")
     (
-        spread.write.mode("overwrite")
+        gathered_by_category(df, column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", rows_per_writer)
         .options(**_VERBATIM)
         .option("sep", sep)
         .partitionBy(key)

@@ -6,6 +6,7 @@ import glob
 import hashlib
 import os
 
+from conftest import plan_text
 from recengine.session import run_database
 from recengine.sinks import catalog as CAT
 from recengine.sinks import files as FILES
@@ -95,23 +96,36 @@ def test_sql_over_view_binds_values(spark):
 def test_large_category_is_written_by_several_tasks(spark, scratch):
     from pyspark.sql import functions as F
 
-    big = spark.range(5000).select(
+    big = spark.range(0, 5000, 1, 8).select(
         F.col("id").cast("int").alias("user_id"), F.lit(1).alias("product_id"), F.lit(1.0).alias("score"),
         F.lit(1).alias("rec_rank"), F.when(F.col("id") < 4900, F.lit("hot")).otherwise(F.lit("cold")).alias("category"),
         F.lit("web").alias("channel"),
     )
-    # Adaptive execution merges partitions this small; large ones are left apart, as here.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2k")
     try:
-        FILES.write_by_category(big, scratch, rows_per_writer=1000)
+        FILES.write_by_category(big, scratch)
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set(size, before)
     hot = glob.glob(f"{scratch}/category_key=hot/part-*")
     cold = glob.glob(f"{scratch}/category_key=cold/part-*")
     assert len(hot) >= 4 and len(cold) == 1
     assert FILES.read_by_category(spark, scratch, ENRICHED_RESULT, value="hot").count() == 4900
 
 
+def test_files_of_a_category_hold_a_bounded_number_of_rows(spark, scratch):
+    rows = [(i, 1, 1.0, 1, "books", "web") for i in range(50)]
+    FILES.write_by_category(spark.createDataFrame(rows, ENRICHED_RESULT), scratch, rows_per_writer=10)
+    files = glob.glob(f"{scratch}/category_key=books/part-*")
+    assert len(files) >= 5 and all(len(open(f).readlines()) <= 10 for f in files)
+
+
+def test_export_computes_its_rows_once(spark):
+    plan = plan_text(FILES.gathered_by_category(spark.range(9).selectExpr("id", "string(id % 3) AS category")), "simple")
+    assert plan.count("Range (") == 1 and "REBALANCE_PARTITIONS_BY_COL" in plan
+
+
 def test_table_sample_is_a_sub_multiset(spark, scratch):
     from recengine.plans.jobs import export_table_sample
 
