@@ -17,63 +17,114 @@ from pyspark.sql import SparkSession
 
 from recengine.operators.als import AlsSettings
 from recengine.plans import jobs
+from recengine.sources.exports import read_export_lines
 from recengine.sources.tables import RATING_LINES
+from recengine.sources.text import read_landed_text
 
 
 def _lines(spark: SparkSession, path: str, fmt: str):
     if fmt == "parquet":
         return spark.read.schema(RATING_LINES).parquet(path)
-    from recengine.sources.text import read_landed_text
-
     return read_landed_text(spark, path)
 
 
-def main(argv: list[str] | None = None) -> None:
+def train_recommend_publish(spark: SparkSession, args: argparse.Namespace) -> dict:
+    settings = AlsSettings(rank=args.rank, max_iter=args.iterations, reg_param=args.reg, blocks=args.blocks)
+    _, report = jobs.train_recommend_publish(
+        spark,
+        _lines(spark, args.ratings, args.format),
+        _lines(spark, args.categories, args.format),
+        args.output,
+        args.table,
+        strict=args.strict,
+        settings=settings,
+        k=args.top,
+        model_path=args.model,
+    )
+    return report.values
+
+
+def recommend_saved(spark: SparkSession, args: argparse.Namespace) -> dict:
+    categories = _lines(spark, args.categories, args.format)
+    jobs.recommend_from_saved_model(spark, args.model, categories, args.output, k=args.top)
+    return {"output": args.output}
+
+
+def load_results(spark: SparkSession, args: argparse.Namespace) -> dict:
+    table, rejected = jobs.load_result_files(spark, read_export_lines(spark, args.folder), args.table)
+    return {"loaded_rows": table.count(), "rejected_rows": rejected}
+
+
+def load_categories(spark: SparkSession, args: argparse.Namespace) -> dict:
+    table = jobs.load_category_file(spark, _lines(spark, args.categories, args.format), args.table)
+    return {"loaded_rows": table.count()}
+
+
+def export_table(spark: SparkSession, args: argparse.Namespace) -> dict:
+    return {"exported_rows": jobs.export_table_sample(spark, spark.table(args.table), args.output, args.rows).count()}
+
+
+def classifier(spark: SparkSession, args: argparse.Namespace) -> dict:
+    lines = _lines(spark, args.ratings, args.format)
+    return jobs.classifier_train_evaluate(lines, args.classes, args.seed).first().asDict()
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="recengine")
     sub = parser.add_subparsers(dest="job", required=True)
 
-    trp = sub.add_parser("train-recommend-publish", help="fit, evaluate, recommend and publish")
+    def job(name: str, run, text: str, fmt: str | None = "text") -> argparse.ArgumentParser:
+        added = sub.add_parser(name, help=text)
+        added.set_defaults(run=run)
+        if fmt:
+            added.add_argument("--format", choices=("text", "parquet"), default=fmt)
+        return added
+
+    trp = job("train-recommend-publish", train_recommend_publish, "fit, evaluate, recommend and publish")
     trp.add_argument("--ratings", required=True)
     trp.add_argument("--categories", required=True)
     trp.add_argument("--output", required=True, help="folder for the per-category CSV folders")
     trp.add_argument("--table", required=True, help="catalog table to replace, e.g. db.channel_result")
-    trp.add_argument("--format", choices=("text", "parquet"), default="text")
     trp.add_argument("--strict", action="store_true", help="fail on the first invalid rating line")
     trp.add_argument("--rank", type=int, default=10)
     trp.add_argument("--iterations", type=int, default=4)
     trp.add_argument("--reg", type=float, default=0.0001)
-    trp.add_argument("--blocks", type=int, default=None, help="ALS blocks (default: one per core, at least 10)")
+    trp.add_argument("--blocks", type=int, default=AlsSettings.blocks, help="ALS blocks; raise for hundreds of cores")
     trp.add_argument("--top", type=int, default=1)
     trp.add_argument("--model", help="also save the factor model here")
 
-    rec = sub.add_parser("recommend-saved", help="recommend from a saved factor model")
+    rec = job("recommend-saved", recommend_saved, "recommend from a saved factor model")
     rec.add_argument("--model", required=True)
     rec.add_argument("--categories", required=True)
     rec.add_argument("--output", required=True)
-    rec.add_argument("--format", choices=("text", "parquet"), default="text")
     rec.add_argument("--top", type=int, default=1)
 
-    args = parser.parse_args(argv)
+    results = job("load-results", load_results, "replace a table with the rows of exported .csv files", fmt=None)
+    results.add_argument("--folder", required=True, help="searched with all folders in it")
+    results.add_argument("--table", required=True)
+
+    categories = job("load-categories", load_categories, "replace a table with the rows of category files")
+    categories.add_argument("--categories", required=True)
+    categories.add_argument("--table", required=True)
+
+    export = job("export-table", export_table, "write some rows of a table as one CSV file", fmt=None)
+    export.add_argument("--table", required=True)
+    export.add_argument("--output", required=True)
+    export.add_argument("--rows", type=int, default=50)
+
+    # Text files carry no line numbers, which the split into first and last lines needs.
+    network = job("classifier", classifier, "train and evaluate the product classifier", fmt="parquet")
+    network.add_argument("--ratings", required=True)
+    network.add_argument("--classes", type=int, default=20)
+    network.add_argument("--seed", type=int, default=42)
+    return parser
+
+
+def main(argv: list[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"recengine-{args.job}").getOrCreate()
-    if args.job == "train-recommend-publish":
-        settings = AlsSettings(rank=args.rank, max_iter=args.iterations, reg_param=args.reg, blocks=args.blocks)
-        _, report = jobs.train_recommend_publish(
-            spark,
-            _lines(spark, args.ratings, args.format),
-            _lines(spark, args.categories, args.format),
-            args.output,
-            args.table,
-            strict=args.strict,
-            settings=settings,
-            k=args.top,
-            model_path=args.model,
-        )
-        print(json.dumps(report.values, default=str))
-    else:
-        jobs.recommend_from_saved_model(
-            spark, args.model, _lines(spark, args.categories, args.format), args.output, k=args.top
-        )
+    print(json.dumps(args.run(spark, args), default=str))
 
 
 if __name__ == "__main__":

@@ -88,3 +88,25 @@ def test_grid_search_logs_every_trial(spark, split, scratch):
     best = min((r for r in rows), key=lambda r: (r["rmse"], r["rank"], r["max_iter"], r["reg_param"]))
     assert best["is_best"]
     assert spark.read.parquet(f"{scratch}/trials").count() == 2
+
+
+def test_predictions_are_dot_products_and_null_for_unseen_ids(spark, split):
+    train, holdout = split
+    model = A.als_fit(train, A.PUBLISH_SETTINGS)
+    products = {r["id"]: np.array(r["features"], dtype=float) for r in model.itemFactors.collect()}
+    users = {r["id"]: np.array(r["features"], dtype=float) for r in model.userFactors.collect()}
+    rows = A.holdout_predictions(model, holdout).collect()
+    assert len(rows) == holdout.count()
+    for r in rows:
+        if r["user_id"] in users and r["product_id"] in products:
+            assert r["prediction"] == pytest.approx(users[r["user_id"]] @ products[r["product_id"]], rel=1e-4, abs=1e-4)
+        else:
+            assert r["prediction"] is None
+
+
+def test_the_tuning_grid_fits_all_eight_points(spark, split):
+    rows = A.grid_search(*split).collect()
+    assert {(r["rank"], r["max_iter"], r["reg_param"]) for r in rows} == {
+        (rank, iterations, reg) for rank in (10, 20) for iterations in (10, 20) for reg in (0.001, 0.01)
+    }
+    assert [r["rmse"] for r in rows if r["is_best"]] == [min(r["rmse"] for r in rows)]
