@@ -31,8 +31,8 @@ def keep_good_texts(spark: SparkSession, documents: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
-    return _without(documents, near_duplicate_groups(documents).where("not kept"))
+    """Keep the document with the smallest doc_id of each group that shares 80% of its shingles."""
+    return _without(documents, near_duplicate_groups(documents, percent=80).where("not kept"))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -133,8 +133,10 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("cluster"), pa.array(sets, pa.binary())], ["doc_id", "cluster", "shingles"])
 
 
-def _leaves(classes: DataFrame) -> DataFrame:
+def _leaves(classes: DataFrame, percent: int) -> DataFrame:
     """Small nodes of all trees with at least two classes in them: node, doc_id."""
+    # A pair at the limit stays together in percent / 100 of the branches, so nodes have 100 / percent on average.
+    twofold = round(10_000 / percent - 100)
     light = F.greatest("n_shingles", F.lit(LIGHTEST)).alias("weight")
     first = F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.element_at("sketch", t + 1))))
     rows = classes.select(first.alias("node"), "doc_id", light)
@@ -149,9 +151,9 @@ def _leaves(classes: DataFrame) -> DataFrame:
         if rows.isEmpty():
             return leaves
         if depth < DEPTH:
-            # The node chooses the next token. One node in six has two branches: 1 / 0.85 on average.
+            # The node chooses the next token.
             chosen = lambda branch: F.xxhash64("node", F.lit(branch), F.element_at("sketch", F.pmod(F.xxhash64("node", F.lit(branch)), F.lit(TOKENS)).cast("int") + 1))
-            second = F.when(F.pmod(F.xxhash64(F.lit("second"), "node"), F.lit(100)) < 18, F.array(chosen(1), chosen(2))).otherwise(F.array(chosen(1)))
+            second = F.when(F.pmod(F.xxhash64(F.lit("second"), "node"), F.lit(100)) < twofold, F.array(chosen(1), chosen(2))).otherwise(F.array(chosen(1)))
             rows = rows.select("node", "doc_id", "weight").join(classes.select("doc_id", "sketch"), "doc_id").select(F.explode(second).alias("node"), "doc_id", "weight")
     # Texts that agree in all tokens so far: deal them out at random, differently in each tree.
     parts = F.ceil(F.col("total") / HEAVIEST)
@@ -172,14 +174,16 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     linkable = prints.where("n_shingles > 0 and doc_id is not null")
     classes = linkable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")).checkpoint()
 
-    leaves = _leaves(classes).checkpoint()
+    leaves = _leaves(classes, percent).checkpoint()
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Sketches of 64 tokens are off by 0.18, four standard deviations, in one pair of 16,000.
+    # Sketches are off by four standard deviations in about one pair of 10,000.
+    share = percent / 100
+    margin = 4 * (share * (1 - share) / TOKENS) ** 0.5
     likely = (
         leaves.join(classes.select("doc_id", "sketch"), "doc_id")
         .repartition(partitions, "node")
         .sortWithinPartitions("node")
-        .mapInArrow(_compare_sketches(percent / 100 - 0.18), "a long, b long")
+        .mapInArrow(_compare_sketches(share - margin), "a long, b long")
     )
     clusters = connected_components(likely)
     clusters = clusters.union(clusters.select("component", "component").distinct())

@@ -26,3 +26,12 @@ def test_stages_take_effect(spark, sf0001):
 
 def test_odd_documents_pass_all_stages(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
+
+
+def test_copies_that_share_four_fifths_of_their_shingles_go(spark):
+    # Made-up texts of 200 words; a copy with four other words shares 176 of 216 shingles, or 81%.
+    texts = [[f"w{pair}x{n}" for n in range(200)] for pair in range(40)]
+    copies = [[f"new{n}" if n in (20, 60, 100, 140) else word for n, word in enumerate(text)] for text in texts]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts + copies)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, documents, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(40))

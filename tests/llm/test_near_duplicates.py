@@ -54,8 +54,9 @@ def made_up(seed=0):
 
 def test_same_as_all_pairs(spark):
     rows = made_up()
-    got = near_duplicate_groups(spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)).collect()
-    assert {tuple(r) for r in got} == all_pairs(rows) and len(got) == len(rows)
+    for percent in (85, 80):
+        got = near_duplicate_groups(spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA), percent).collect()
+        assert {tuple(r) for r in got} == all_pairs(rows, percent) and len(got) == len(rows)
 
 
 def test_rows_without_or_with_the_same_id(spark):
