@@ -3,12 +3,19 @@
 1. Each text becomes its set of five-word shingles, of which a digest and a sketch of minwise
    tokens are kept. Texts with equal sets are one class from here on.
 2. Chosen paths find the classes worth comparing: independent trees branch them by one minwise
-   token after another, chosen at random for each node, until the nodes are small. A node gets a
-   second branch now and then, so that similar pairs aren't lost on long paths. In small nodes
-   all sketches are compared, which gives clusters that hold every likely link.
+   token after another, chosen at random for each node, until a few tasks can compare them. A node
+   gets a second branch now and then, and the first ones get several, so that similar pairs aren't
+   lost on the way. In each node all sketches are compared, which gives clusters that hold every
+   likely link.
 3. The full sets of each cluster are compared, and only links that hold there count.
 
-Clusters too large for one task are compared node by node instead.
+What is too heavy for one task is cut into blocks, and each two blocks are compared in a task. Texts
+that stay together on all levels, such as those made from one template, are compared that way too:
+no pair is left out, at a cost that grows with the square of their number. Clusters too large even
+for that are compared node by node.
+
+A pair that shares just 80% of its shingles meets nowhere in one case of 7,000, or one of 2,800 if
+its nodes branch on all levels; at 85% these are one of 30,000 and one of 15,000.
 """
 
 from __future__ import annotations
@@ -26,12 +33,16 @@ from recengine.llm.text import LOWER, WORD_BASE, flat, pieces, span_hashes, spre
 SHINGLE = 5
 TOKENS = 64
 TREES = 6
-DEPTH = 12
+DEPTH = 4
+FIRST_BRANCHES = 6
 
 # What a node or cluster may weigh: shingles of its texts, each text counting as LIGHTEST at least.
 HEAVIEST = 2_000_000
 LIGHTEST = 1_000
 
+# Nodes and clusters of up to so many times that weight are cut into blocks right away.
+BLOCKWISE = 4
+
 _FACTORS = np.random.default_rng(5).integers(2**61, 2**62, TOKENS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _PRINTS = "doc_id long, n_shingles long, digest long, sketch array<int>"
 
@@ -133,8 +144,20 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("cluster"), pa.array(sets, pa.binary())], ["doc_id", "cluster", "shingles"])
 
 
+def _cells(rows: DataFrame, group: str) -> DataFrame:
+    """Groups that one task can compare: ``group``, doc_id. Each two texts of a group share one.
+
+    Takes the count ``n`` and the weight ``total`` of each group along with its rows.
+    """
+    blocks = F.when(F.col("total") <= HEAVIEST, 1).otherwise(F.least("n", F.ceil(F.col("total") * 2 / HEAVIEST))).cast("int")
+    own = F.pmod(F.xxhash64("doc_id", group), F.col("blocks")).cast("int")
+    rows = rows.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = F.when(F.col("blocks") == 1, F.col(group)).otherwise(F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
+    return rows.select(cell.alias(group), "doc_id")
+
+
 def _leaves(classes: DataFrame, percent: int) -> DataFrame:
-    """Small nodes of all trees with at least two classes in them: node, doc_id."""
+    """The last nodes of all trees, with at least two classes in them: node, doc_id."""
     # A pair at the limit stays together in percent / 100 of the branches, so nodes have 100 / percent on average.
     twofold = round(10_000 / percent - 100)
     light = F.greatest("n_shingles", F.lit(LIGHTEST)).alias("weight")
@@ -144,20 +167,19 @@ def _leaves(classes: DataFrame, percent: int) -> DataFrame:
     for depth in range(DEPTH + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.sum("weight").alias("total")).where("n > 1")
         rows = rows.join(sizes, "node").checkpoint()
-        small = (F.col("total") <= HEAVIEST) | (F.col("n") == 2)
-        found = rows.where(small).select("node", "doc_id")
+        last = (F.col("total") <= BLOCKWISE * HEAVIEST) | (F.col("n") == 2) | F.lit(depth == DEPTH)
+        found = _cells(rows.where(last), "node")
         leaves = found if leaves is None else leaves.union(found)
-        rows = rows.where(~small)
-        if rows.isEmpty():
+        rows = rows.where(~last)
+        if depth == DEPTH or rows.isEmpty():
             return leaves
-        if depth < DEPTH:
-            # The node chooses the next token.
-            chosen = lambda branch: F.xxhash64("node", F.lit(branch), F.element_at("sketch", F.pmod(F.xxhash64("node", F.lit(branch)), F.lit(TOKENS)).cast("int") + 1))
-            second = F.when(F.pmod(F.xxhash64(F.lit("second"), "node"), F.lit(100)) < twofold, F.array(chosen(1), chosen(2))).otherwise(F.array(chosen(1)))
-            rows = rows.select("node", "doc_id", "weight").join(classes.select("doc_id", "sketch"), "doc_id").select(F.explode(second).alias("node"), "doc_id", "weight")
-    # Texts that agree in all tokens so far: deal them out at random, differently in each tree.
-    parts = F.ceil(F.col("total") / HEAVIEST)
-    return leaves.union(rows.select(F.xxhash64("node", F.pmod(F.xxhash64("node", "doc_id"), parts)), "doc_id"))
+        # The node chooses the next token of each branch.
+        chosen = lambda branch: F.xxhash64("node", F.lit(branch), F.element_at("sketch", F.pmod(F.xxhash64("node", F.lit(branch)), F.lit(TOKENS)).cast("int") + 1))
+        if depth == 0:
+            branches = F.array(*(chosen(b) for b in range(1, FIRST_BRANCHES + 1)))
+        else:
+            branches = F.when(F.pmod(F.xxhash64(F.lit("second"), "node"), F.lit(100)) < twofold, F.array(chosen(1), chosen(2))).otherwise(F.array(chosen(1)))
+        rows = rows.select("node", "doc_id", "weight").join(classes.select("doc_id", "sketch"), "doc_id").select(F.explode(branches).alias("node"), "doc_id", "weight")
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -189,10 +211,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     clusters = clusters.union(clusters.select("component", "component").distinct())
 
     weights = classes.select("doc_id", F.greatest("n_shingles", F.lit(LIGHTEST)).alias("weight"))
-    totals = clusters.join(weights, clusters.node == weights.doc_id).groupBy("component").agg(F.sum("weight").alias("total"))
-    sized = clusters.join(totals, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "total")
-    whole = sized.where(F.col("total") <= HEAVIEST).select("doc_id", "cluster")
-    by_node = sized.where(F.col("total") > HEAVIEST).join(leaves, "doc_id").select("doc_id", F.xxhash64("cluster", "node").alias("cluster"))
+    totals = clusters.join(weights, clusters.node == weights.doc_id).groupBy("component").agg(F.count("*").alias("n"), F.sum("weight").alias("total"))
+    sized = clusters.join(totals, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "n", "total")
+    whole = _cells(sized.where(F.col("total") <= BLOCKWISE * HEAVIEST), "cluster")
+    by_node = sized.where(F.col("total") > BLOCKWISE * HEAVIEST).join(leaves, "doc_id").select(F.xxhash64("cluster", "node").alias("cluster"), "doc_id")
     links = (
         texts.join(whole.union(by_node), "doc_id")
         .mapInArrow(_sets, "doc_id long, cluster long, shingles binary")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from recengine.llm import near_duplicates
 from recengine.llm.near_duplicates import near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, component_id string, sketch int"
@@ -59,6 +60,16 @@ def test_same_as_all_pairs(spark):
         assert {tuple(r) for r in got} == all_pairs(rows, percent) and len(got) == len(rows)
 
 
+def test_copies_within_a_crowd_from_one_template(spark, monkeypatch):
+    # Made-up texts of 196 shingles: any two share 83% of them, and each text has one copy that shares 86%.
+    monkeypatch.setattr(near_duplicates, "HEAVIEST", 10_000)
+    texts = [[f"same{n}" for n in range(182)] + [f"own{text}x{n}" for n in range(18)] for text in range(150)]
+    copies = [[f"new{text}x{n}" if n in (20, 70, 120) else word for n, word in enumerate(words)] for text, words in enumerate(texts)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts + copies)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 150 for i in range(300)}
+
+
 def test_rows_without_or_with_the_same_id(spark):
     text = "one two three four five six"
     rows = [(None, text), (7, text), (7, text), (9, text), (9, "another text"), (12, "Another text")]
