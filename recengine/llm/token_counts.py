@@ -4,6 +4,9 @@ Words are cut greedily into the longest pieces of a vocabulary. The vocabulary i
 word leaves the trie, a failure link leads to the node that spells what is left after the longest
 pieces are taken off, and the number of those pieces is stored with the link. So each byte of a
 word is read once, and counting is adding up stored numbers.
+
+Pieces that may only end a word have WORD_END as their last byte, and each word is read as if it
+had that byte too.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from pyspark.sql import functions as F
 
 from recengine.llm.text import LOWER, byte_characters, flat, pieces, span_hashes, word_runs
 
+# No UTF-8 text holds this byte.
+WORD_END = 0xFF
+
 
 @dataclass(frozen=True)
 class Automaton:
@@ -33,7 +39,12 @@ class Automaton:
 
 
 def build_automaton(vocabulary: Iterable[bytes]) -> Automaton:
-    """All single bytes count as pieces too, so that every word can be cut."""
+    """All single bytes count as pieces too, so that every word can be cut.
+
+    If the vocabulary marks word ends, a last piece without the mark leaves it as one more piece.
+    """
+    vocabulary = list(vocabulary)
+    marked = any(len(piece) > 1 and piece[-1] == WORD_END for piece in vocabulary)
     children: list[dict[int, int]] = [{}]
     is_piece = [False]
     for piece in [*vocabulary, *(bytes([b]) for b in range(256))]:
@@ -60,7 +71,10 @@ def build_automaton(vocabulary: Iterable[bytes]) -> Automaton:
                     while byte not in children[at]:
                         at, count = failure[at], count + popped[at]
                     failure[node], popped[node] = children[at][byte], count
-                ending[node] = popped[node] + ending[failure[node]]
+                if marked and WORD_END in children[node]:
+                    ending[node] = 1
+                else:
+                    ending[node] = popped[node] + (ending[failure[node]] if failure[node] else int(marked))
                 deeper.append(node)
         level = deeper
     edges = sorted((node * 256 + byte, target) for node, own in enumerate(children) for byte, target in own.items())
@@ -91,10 +105,10 @@ def count_pieces(automaton: Automaton, data: np.ndarray, starts: np.ndarray, end
 
 
 def read_vocabulary(definition: str) -> list[bytes]:
-    """The pieces of a byte-level tokenizer's JSON file, without its marks for word ends."""
+    """The pieces of a byte-level tokenizer's JSON file, those that end words with WORD_END as last byte."""
     byte_of = {character: byte for byte, character in enumerate(byte_characters())}
-    vocabulary = (piece.removesuffix("</w>") for piece in json.loads(definition)["model"]["vocab"])
-    return [bytes(byte_of[c] for c in piece) for piece in vocabulary if all(c in byte_of for c in piece)]
+    vocabulary = ((piece.removesuffix("</w>"), piece.endswith("</w>")) for piece in json.loads(definition)["model"]["vocab"])
+    return [bytes([*(byte_of[c] for c in piece), *[WORD_END] * ends]) for piece, ends in vocabulary if all(c in byte_of for c in piece)]
 
 
 def count_tokens(documents: DataFrame, vocabulary: Iterable[bytes]) -> DataFrame:

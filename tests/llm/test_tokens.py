@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from recengine.llm.token_counts import build_automaton, count_pieces, count_tokens, read_vocabulary
+from recengine.llm.token_counts import WORD_END, build_automaton, count_pieces, count_tokens, read_vocabulary
 from recengine.llm.token_files import read_documents, write_tokens
 
 SCHEMA = "doc_id long, text string, start string, n_words int"
@@ -70,9 +70,27 @@ def test_counts_of_random_vocabularies():
         assert got.tolist() == [greedy(w, vocabulary) for w in words]
 
 
+def test_ending_pieces_match_only_at_word_ends():
+    rng, end = random.Random(1), bytes([WORD_END])
+    for _ in range(60):
+        vocabulary = {bytes(rng.choices(b"abc", k=rng.randrange(1, 7))) + rng.choice((b"", end)) for _ in range(12)} | {b"a" + end}
+        words = [bytes(rng.choices(b"abcd", k=rng.randrange(1, 15))) for _ in range(40)]
+        ends = np.cumsum([len(w) for w in words])
+        got = count_pieces(build_automaton(vocabulary), np.frombuffer(b"".join(words), np.uint8), ends - [len(w) for w in words], ends)
+        assert got.tolist() == [greedy(w + end, vocabulary) for w in words]
+
+
+def test_counts_of_words_match_the_tokenizer(definition):
+    words = ["thinking", "apples", "ingest", "unedited", "sing", "kings", "the", "edward"]
+    tokenizer, automaton = Tokenizer.from_str(definition), build_automaton(read_vocabulary(definition))
+    ends = np.cumsum([len(w) for w in words])
+    got = count_pieces(automaton, np.frombuffer("".join(words).encode(), np.uint8), ends - [len(w) for w in words], ends)
+    assert got.tolist() == [len(tokenizer.encode(w, add_special_tokens=False).ids) for w in words]
+
+
 def test_counts_of_documents(spark, definition):
     vocabulary = read_vocabulary(definition)
     rows = [(1, "The thinking, 12 apples"), (2, None), (3, ""), (4, "x" * 5000), (None, "The"), (4, "..")]
     got = [tuple(r) for r in count_tokens(spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA), vocabulary).collect()]
     pieces, runs = set(vocabulary), [["the", "thinking", ",", "12", "apples"], [], [], ["x" * 5000], ["the"], [".."]]
-    assert got == [(r[0], len(w), sum(greedy(x.encode(), pieces) for x in w)) for r, w in zip(rows, runs)]
+    assert got == [(r[0], len(w), sum(greedy(x.encode() + bytes([WORD_END]), pieces) for x in w)) for r, w in zip(rows, runs)]
