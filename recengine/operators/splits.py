@@ -57,12 +57,13 @@ def number_in_order(rows: DataFrame, order: list[str], drop: tuple[str, ...] = (
     their block. Returns the numbered rows, without the columns in ``drop``, and their count.
     """
     file, line = order[:2]
-    block = F.floor(F.col(line) / BLOCK_LINES).alias("_block")
-    counts = rows.groupBy(file, block).agg(F.count("*").alias("_n"))
-    before = F.sum("_n").over(Window.orderBy(file, "_block").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(file, "_block", F.coalesce(before, F.lit(0)).alias("_before"))
-    local = F.row_number().over(Window.partitionBy(file, "_block").orderBy(*order))
-    numbered = rows.withColumn("_block", block).withColumn("_local", local).drop(*drop).join(offsets, [file, "_block"])
+    # Structs with nulls in them equal each other in joins, so rows without a file or line number stay.
+    block = F.struct(F.col(file).alias("file"), F.floor(F.col(line) / BLOCK_LINES).alias("number"))
+    counts = rows.groupBy(block.alias("_block")).agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_block", F.coalesce(before, F.lit(0)).alias("_before"))
+    local = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
+    numbered = rows.withColumn("_block", block).withColumn("_local", local).drop(*drop).join(offsets, "_block")
     numbered = numbered.withColumn("position", (F.col("_before") + F.col("_local")).cast("bigint"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     return numbered.select(*(c for c in rows.columns if c not in drop), "position"), total

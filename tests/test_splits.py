@@ -67,3 +67,9 @@ def test_positions_run_on_over_blocks_and_files(spark):
     assert total == 12
     assert [tuple(r)[:2] for r in sorted(numbered.collect(), key=lambda r: r.position)] == rows
     assert sorted(r.position for r in numbered.collect()) == list(range(1, 13))
+
+
+def test_rows_without_file_or_line_number_stay(spark):
+    rows = [("a", None), ("a", None), (None, 1), (None, None), ("a", 3)]
+    numbered, total = number_in_order(spark.createDataFrame(rows, "source_file string, line_no long"), ["source_file", "line_no"])
+    assert total == 5 and sorted(r.position for r in numbered.collect()) == [1, 2, 3, 4, 5]
