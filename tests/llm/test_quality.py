@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from recengine.llm.quality import score, train
+from recengine.llm.quality import Training, score, train
 
 SCHEMA = "doc_id long, text string, label int, score string"
 
@@ -43,3 +43,9 @@ def test_no_labels_and_no_documents(spark):
     weights = train(empty)
     assert score(empty, weights).count() == 0
     assert score(spark.createDataFrame([(1, "a b", 1, "")], SCHEMA), weights).first().score == 0.5
+
+
+def test_a_tiny_share_of_many_rows_still_trains(spark):
+    # Made-up rows, of which less than one in a million is taken.
+    rows = spark.range(12_000_000).selectExpr("id AS doc_id", "'a good text' AS text", "1 AS label")
+    assert train(rows, Training(texts=10)).any()
