@@ -74,6 +74,12 @@ class _Items:
         self.item = np.repeat(np.arange(len(rows)), [len(g) for g in grams])[order]
         self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])[order].astype(np.int64)
         self.gram, self.first, self.count = np.unique(gram[order], return_index=True, return_counts=True)
+        # Items too short for a q-gram: by size, the hash of each whole item and its numbers.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for number in np.flatnonzero((self.sizes > 0) & (self.sizes < GRAM)).tolist():
+            size = int(self.sizes[number])
+            whole = int(window_hashes(self.texts[number], size)[0])
+            self.short.setdefault(size, {}).setdefault(whole, []).append(number)
         self.present = np.zeros(2**TABLE_BITS, bool)
         self.present[self.gram >> np.uint64(64 - TABLE_BITS)] = True
 
@@ -109,6 +115,17 @@ def _search(items: _Items, ids: pa.Array, column: pa.Array) -> list[tuple]:
                 known = found.get((document, number))
                 if stop > start and (known is None or (used, start) < (known[2], known[0])):
                     found[document, number] = (start, stop, used)
+    for size, items_of in items.short.items():
+        hashes = np.array(sorted(items_of), np.uint64)
+        here = window_hashes(text, size)
+        at = np.flatnonzero(np.isin(here, hashes))
+        document = np.searchsorted(edges, at, side="right") - 1
+        inside = at + size <= edges[document + 1]
+        at, document = at[inside], document[inside]
+        _, first = np.unique(document * len(hashes) + np.searchsorted(hashes, here[at]), return_index=True)
+        for place, owner in zip(at[first].tolist(), document[first].tolist()):
+            start = place - int(edges[owner])
+            found.update({(owner, number): (start, start + size, 0) for number in items_of[int(here[place])]})
     rows = []
     for (document, number), (start, stop, used) in found.items():
         begin = edges[document]
@@ -134,7 +151,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, tolerance: float = 0.
 
         def search(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for piece in pieces(batches, "text"):
-                rows = _search(shared.value, piece.column("doc_id"), piece.column("text")) if len(shared.value.gram) else []
+                rows = _search(shared.value, piece.column("doc_id"), piece.column("text")) if len(shared.value.sizes) else []
                 columns = zip(*rows) if rows else [[]] * len(_TYPES)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], ["doc_id", "item_id", "start", "stop", "edits"])
 

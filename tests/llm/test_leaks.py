@@ -69,3 +69,10 @@ def test_empty_tables(spark):
     documents, benchmark = spark.createDataFrame([(1, "a b c", "", 0)], SCHEMA), spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(documents, benchmark).count() == 0
     assert find_leaks(documents.limit(0), spark.createDataFrame([(1, "a b c d e f g h i")], "item_id long, text string")).count() == 0
+
+
+def test_items_of_a_few_characters_are_found_as_they_stand(spark):
+    documents = spark.createDataFrame([(1, "so: A-b 12, ab12"), (2, "xab"), (3, "12 x"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "ab 12"), (8, "AB12!"), (9, "?"), (10, "x")], "item_id long, text string")
+    got = sorted(tuple(r) for r in find_leaks(documents, items).collect())
+    assert got == [(1, 7, 4, 10, 0), (1, 8, 4, 10, 0), (2, 10, 0, 1, 0), (3, 10, 3, 4, 0)]
