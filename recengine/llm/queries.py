@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recengine.llm.hard_negatives import hard_negatives, labelled_vectors
 from recengine.llm.leaks import find_leaks
 from recengine.llm.mixing import take_documents
 from recengine.llm.near_duplicates import near_duplicate_groups
 from recengine.llm.quality import score, train
 from recengine.llm.repeated_chunks import remove_repeated_passages
 from recengine.llm.repeated_substrings import remove_repeated_substrings
+from recengine.llm.resampling import resample
+from recengine.llm.shared_encoding import decode_documents, encode_documents
 from recengine.llm.similar_lines import distinct_lines
 from recengine.llm.token_counts import count_tokens, read_vocabulary
 from recengine.llm.token_files import read_documents, write_tokens
@@ -22,8 +25,9 @@ from recengine.session import run_folder
 # Documents that score less count as bad: a text is given up only when that is likely.
 QUALITY_BAR = 0.3
 
-# The file in TOKENIZER_DIR that texts are encoded with.
+# The files in TOKENIZER_DIR that texts are encoded with: for token files and counts, and for exact round trips.
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,8 +78,8 @@ def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_lines(_table(spark, folder, "documents"), edits=2)
 
 
-def _tokenizer() -> str:
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+def _tokenizer(name: str = TOKENIZER) -> str:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -103,3 +107,30 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """List the documents that hold a benchmark item, with its place in them."""
     return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for the five nearest rows of the same label, for every hundredth vector.
+
+    Every seventh label is moved on by one first: such wrong labels are what mining has to cope with.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = labelled_vectors(_table(spark, folder, "embeddings").withColumn("label", moved), "vec_id", "label", "embedding")
+    return hard_negatives(vectors, vectors.where("vec_id % 100 = 0"), positives=5, negatives=5, percent=80)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, likelier those whose words are like the benchmark's."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode its ids again, and give checksums of both."""
+    definition = _tokenizer(BYTE_TOKENIZER)
+    decoded = decode_documents(encode_documents(_table(spark, folder, "documents"), definition), definition)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
