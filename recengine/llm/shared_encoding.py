@@ -16,13 +16,15 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +37,10 @@ from recengine.llm.text import byte_characters, flat, pieces, window_minima
 NEARBY = 128
 
 # Bytes of chunks and windows that a task remembers before it starts afresh.
-REMEMBERED_BYTES = 16 << 20
+REMEMBERED_BYTES = 6 << 20
 
 # Words whose ids a task keeps at hand, and the length up to which it does.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 300_000
 REMEMBERED_LENGTH = 64
 
 # How byte-level tokenizers split texts into words.
@@ -61,12 +63,35 @@ WINDOW_WORDS = 4
 
 
 class Coded(NamedTuple):
-    """A stretch of text with its ids, and the byte and the id that each of its steady words starts at."""
+    """A stretch of text with the length and the ids of each of its words.
+
+    ``steady`` words come before the last steady one, which starts at byte ``tail``.
+    """
 
     text: bytes
-    ids: bytes
-    word_bytes: list[int]
-    word_ids: list[int]
+    sizes: tuple[int, ...]
+    ids: tuple[bytes, ...]
+    steady: int
+    tail: int
+
+
+class Words(dict):
+    """The length in bytes and the ids of each word, found when first asked for; short words are remembered."""
+
+    def __init__(self, model, characters: list[str]):
+        self.model, self.spelling = model, dict(enumerate(characters))
+
+    def spelled(self, word: str) -> tuple[int, bytes]:
+        """The same for a word whose characters stand for bytes."""
+        return len(word), array("i", [token.id for token in self.model.tokenize(word)]).tobytes()
+
+    def __missing__(self, word: str) -> tuple[int, bytes]:
+        coded = self.spelled(word.encode().decode("latin-1").translate(self.spelling))
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = coded
+        return coded
 
 
 def chunk_borders(data: np.ndarray) -> list[int]:
@@ -101,50 +126,43 @@ class SharedEncoder:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.parts = re.compile(b"(" + b"|".join(map(re.escape, longest_first)) + b")") if longest_first else None
         self.known: dict[bytes, Coded] = {}
+        # The ids between two chunks, and the word of the right one that its own ids go on from.
         self.joins: dict[tuple[bytes, bytes], tuple[bytes, int] | None] = {}
         self.held = 0
-        model, spelling = self.tokenizer.model, dict(enumerate(characters))
-
-        def spelled(word: str) -> tuple[int, bytes]:
-            return len(word), np.array([token.id for token in model.tokenize(word)], IDS).tobytes()
-
-        def word(word: str) -> tuple[int, bytes]:
-            return spelled(word.encode().decode("latin-1").translate(spelling))
-
-        # Each gives a word's length in bytes and its ids; the first takes words spelled byte by byte.
-        self.spelled, self.word, self.short_word = spelled, word, lru_cache(REMEMBERED_WORDS)(word)
-
-    def _words(self, text: str) -> list[tuple[int, bytes]]:
-        if COMMON.fullmatch(text):
-            return [(self.short_word if len(word) <= REMEMBERED_LENGTH else self.word)(word) for word in WORDS.findall(text)]
-        return [self.spelled(word) for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        self.words = Words(self.tokenizer.model, characters)
 
     def _learn(self, texts: Iterable[bytes]) -> None:
         """Encode the texts that aren't known yet."""
         for text in texts:
             if text not in self.known:
-                sizes, ids = zip(*self._words(text.decode()))
-                places = list(accumulate(sizes, initial=0))[:-1]
-                while len(places) > 1 and places[-1] > len(text) - AHEAD:
-                    places.pop()
-                counts = accumulate((len(i) // IDS.itemsize for i in ids[: len(places) - 1]), initial=0)
-                self.known[text] = Coded(text, b"".join(ids), places, list(counts))
+                characters = text.decode()
+                if COMMON.fullmatch(characters):
+                    words = map(self.words.__getitem__, WORDS.findall(characters))
+                else:
+                    words = [self.words.spelled(word) for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(characters)]
+                sizes, ids = zip(*words)
+                steady, tail = len(sizes) - 1, len(text) - sizes[-1]
+                while steady and tail > len(text) - AHEAD:
+                    steady -= 1
+                    tail -= sizes[steady]
+                self.known[text] = Coded(text, sizes, ids, steady, tail)
                 self.held += len(text)
 
     def _windows(self, joins: list[tuple[Coded, Coded]], words: int | None) -> None:
         """Try to repair joins by windows of so many words, or of the whole right chunk."""
-        windows = []
-        for left, right in joins:
-            whole = words is None or len(right.word_bytes) <= words
-            windows.append(left.text[left.word_bytes[-1] :] + (right.text if whole else right.text[: right.word_bytes[words]]))
+        windows = [left.text[left.tail :] + right.text[: sum(right.sizes[:words])] for left, right in joins]
         self._learn(windows)
         for (left, right), text in zip(joins, windows):
-            window, tail = self.known[text], len(left.text) - left.word_bytes[-1]
-            starts = dict(zip(right.word_bytes, right.word_ids))
-            agreed = next((i for i, place in enumerate(window.word_bytes) if place - tail in starts), None)
-            self.joins[left.text, right.text] = None if agreed is None else (
-                window.ids[: window.word_ids[agreed] * IDS.itemsize], starts[window.word_bytes[agreed] - tail]
-            )
+            window = self.known[text]
+            # Places of a word in the window and of one in the right chunk, from where that chunk starts.
+            i, here, j, there = 0, left.tail - len(left.text), 0, 0
+            while here != there and i <= window.steady and j <= right.steady:
+                if here < there:
+                    here, i = here + window.sizes[i], i + 1
+                else:
+                    there, j = there + right.sizes[j], j + 1
+            agreed = i <= window.steady and j <= right.steady
+            self.joins[left.text, right.text] = (b"".join(window.ids[:i]), j) if agreed else None
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text without special tokens in it."""
@@ -180,9 +198,10 @@ class SharedEncoder:
         for chunk, following in zip(chunks, chunks[1:]):
             coded = self.known[chunk]
             window, next_start = self.joins[chunk, following]
-            found += [coded.ids[start * IDS.itemsize : coded.word_ids[-1] * IDS.itemsize], window]
+            found += coded.ids[start : coded.steady]
+            found.append(window)
             start = next_start
-        found += [self.known[chunk].ids[start * IDS.itemsize :] for chunk in chunks[-1:]]
+        found += chain.from_iterable(self.known[chunk].ids[start:] for chunk in chunks[-1:])
         return np.frombuffer(b"".join(found), IDS)
 
     def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
@@ -202,6 +221,12 @@ class SharedEncoder:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> SharedEncoder:
+    """A worker process keeps its encoder, and what it remembers, from task to task."""
+    return SharedEncoder(definition)
+
+
 def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
     """Each row of ``documents`` as doc_id and ``ids``, as the tokenizer encodes its whole text.
 
@@ -210,7 +235,7 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SharedEncoder(definition)
+        encoder = _encoder(definition)
         for piece in pieces(batches, "text"):
             ids = encoder.encode_all(piece.column("text"))
             offsets = np.append(0, np.cumsum([len(i) for i in ids])).astype(np.int32)
@@ -224,11 +249,14 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
     """Rows of (doc_id, ids) with the ``text`` that the ids stand for; null ids give an empty text."""
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SharedEncoder(definition)
+        encoder = _encoder(definition)
         for batch in batches:
+            column = batch.column("ids")
+            values, sizes = column.flatten(), pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+            ends = np.cumsum(sizes, dtype=np.int64)
             start, texts, held = 0, [], 0
-            for row, ids in enumerate(batch.column("ids"), 1):
-                texts.append(encoder.decode(ids.as_py() or []))
+            for row, (size, end) in enumerate(zip(sizes.tolist(), ends.tolist()), 1):
+                texts.append(encoder.decode(values[end - size : end].to_numpy().tolist()))
                 held += len(texts[-1])
                 if held >= DECODED_AT_ONCE or row == batch.num_rows:
                     some = batch.slice(start, row - start)
