@@ -40,7 +40,7 @@ NEARBY = 128
 REMEMBERED_BYTES = 6 << 20
 
 # Words whose ids a task keeps at hand, and the length up to which it does.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 64
 
 # How byte-level tokenizers split texts into words.
