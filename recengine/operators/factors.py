@@ -16,7 +16,6 @@ batches of aggregated rows.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,9 +27,10 @@ from pyspark.sql import types as T
 
 from recengine.functions.vectors import has_bad_element, is_zero_vector
 from recengine.session import shared_folder
+from recengine.sinks.versions import current_version, save_version
 from recengine.sources.tables import FACTORS
 
-_MARKER = "kind string, saved string"
+_KIND = "factor-model"
 
 
 @dataclass
@@ -52,28 +52,18 @@ class FactorModel:
         return cls.from_tables(model.userFactors, model.itemFactors)
 
     def save(self, path: str, overwrite: bool = False) -> None:
-        """Save the model; refuse an existing one unless ``overwrite``.
-
-        The tables go to a new folder, and the marker that names it is written last: a save that
-        stops halfway leaves the old model, or none, but never a mixed one.
-        """
-        mode = "overwrite" if overwrite else "errorifexists"
-        spark = self.user_factors.sparkSession
-        root = path.rstrip("/")
-        saved = f"saved-{uuid.uuid4().hex[:12]}"
-        self.user_factors.write.parquet(f"{root}/{saved}/user_factors")
-        self.product_factors.write.parquet(f"{root}/{saved}/product_factors")
-        marker = spark.createDataFrame([("factor-model", saved)], _MARKER)
-        marker.coalesce(1).write.mode(mode).json(f"{root}/metadata")
+        """Save the model; refuse an existing one unless ``overwrite``."""
+
+        def write(folder: str) -> None:
+            self.user_factors.write.parquet(f"{folder}/user_factors")
+            self.product_factors.write.parquet(f"{folder}/product_factors")
+
+        save_version(self.user_factors.sparkSession, path, _KIND, write, overwrite)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
         """Load a saved model; a missing or incomplete folder raises instead of returning nothing."""
-        root = path.rstrip("/")
-        meta = spark.read.schema(_MARKER).json(f"{root}/metadata").collect()
-        if not meta or meta[0]["kind"] != "factor-model":
-            raise ValueError(f"no factor model at {path}")
-        saved = f"{root}/{meta[0]['saved']}"
+        saved = current_version(spark, path, _KIND)
         users = spark.read.schema(FACTORS).parquet(f"{saved}/user_factors")
         products = spark.read.schema(FACTORS).parquet(f"{saved}/product_factors")
         return cls(users, products)
@@ -165,9 +155,18 @@ def solve_factors(
 ) -> DataFrame:
     """Least-squares vectors for every ``key`` with ratings, against fixed ``other`` vectors."""
     rank = rank or factor_rank(other_factors)
-    sums = normal_equations(ratings, key, other, other_factors, rank)
+    return solve_normal_equations(normal_equations(ratings, key, other, other_factors, rank), key, reg, rank)
+
+
+def combine_normal_equations(sums: DataFrame, key: str) -> DataFrame:
+    """Add up the normal equations of each ``key``, such as those of several batches of ratings."""
+    return sums.groupBy(key).agg(*(F.sum(c).alias(c) for c in sums.columns if c != key))
+
+
+def solve_normal_equations(sums: DataFrame, key: str, reg: float, rank: int) -> DataFrame:
+    """``key`` and its least-squares vector ``features`` from the sums of :func:`normal_equations`."""
     schema = T.StructType(
-        [T.StructField(key, ratings.schema[key].dataType), T.StructField("features", T.ArrayType(T.DoubleType()))]
+        [T.StructField(key, sums.schema[key].dataType), T.StructField("features", T.ArrayType(T.DoubleType()))]
     )
     return sums.mapInArrow(_solver(key, rank, reg), schema)
 

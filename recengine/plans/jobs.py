@@ -18,9 +18,15 @@ from recengine.operators.topk import top_k_by_dot
 from recengine.session import shared_folder
 from recengine.sinks.catalog import replace_table
 from recengine.sinks.files import read_csv, write_by_category, write_csv
-from recengine.sources.categories import scan_categories
-from recengine.sources.exports import count_rejected_result_lines, parse_result_lines
+from recengine.sources.categories import is_category_line, scan_categories
+from recengine.sources.exports import (
+    check_result_lines,
+    count_rejected_result_lines,
+    parse_result_lines,
+    read_export_lines,
+)
 from recengine.sources.rating_lines import parse_rating_lines_strict, valid_ratings
+from recengine.sources.text import read_landed_text
 
 log = logging.getLogger(__name__)
 
@@ -87,21 +93,61 @@ def train_recommend_publish(
         factors = FactorModel.from_als(model)
         if model_path:
             factors.save(model_path, overwrite=True)
-        categories = scan_categories(category_lines)
-        result = recommend_with_categories(factors, categories, k).select(
-            F.col("user_id").cast("int").alias("user_id"),
-            F.col("product_id").cast("int").alias("product_id"),
-            "score",
-            "rec_rank",
-            "category",
-            "channel",
-        )
-        result = result.checkpoint(eager=True)
+        published = publish_recommendations(factors, category_lines, k, output_folder, table)
     finally:
         sided.unpersist()
+    return published, report
+
+
+def publish_recommendations(
+    model: FactorModel, category_lines: DataFrame, k: int, output_folder: str, table: str
+) -> DataFrame:
+    """Top-k products per user with categories, written to a catalog table and to one CSV folder per category."""
+    result = recommend_with_categories(model, scan_categories(category_lines), k).select(
+        F.col("user_id").cast("int").alias("user_id"),
+        F.col("product_id").cast("int").alias("product_id"),
+        "score",
+        "rec_rank",
+        "category",
+        "channel",
+    )
+    result = result.checkpoint(eager=True)
     published = replace_table(result, table)
     write_by_category(result, output_folder)
-    return published, report
+    return published
+
+
+def tune_and_publish(
+    spark: SparkSession,
+    rating_lines: DataFrame,
+    category_lines: DataFrame,
+    output_folder: str,
+    table: str,
+    model_path: str,
+    trial_log: str,
+    grid: list[A.AlsSettings] = A.TUNING_GRID,
+    k: int = 1,
+) -> tuple[DataFrame, JobReport]:
+    """Fit a parameter grid on a clean feed and publish the recommendations of the best model.
+
+    An invalid line fails the job with its place and text before anything is fitted, logged, saved
+    or published. All trials go to ``trial_log`` with their holdout error, and the best model to ``model_path``.
+    """
+    shared_folder(spark)
+    report = JobReport()
+    sided, train, holdout = persisted_split(parse_feed(rating_lines, strict=True))
+    try:
+        report["rating_lines"] = sided.count()
+        trials, best = A.tune(train, holdout, grid, trial_log)
+        if best is None:
+            raise RuntimeError("no trial has a holdout error; nothing is published")
+        winner = trials.where("is_best").first()
+        report["rank"], report["max_iter"] = winner["rank"], winner["max_iter"]
+        report["reg_param"], report["rmse"] = winner["reg_param"], winner["rmse"]
+        FactorModel.from_als(best).save(model_path, overwrite=True)
+    finally:
+        sided.unpersist()
+    return publish_recommendations(FactorModel.load(spark, model_path), category_lines, k, output_folder, table), report
 
 
 def recommend_from_saved_model(
@@ -150,6 +196,54 @@ def export_table_sample(spark: SparkSession, table: DataFrame, folder: str, n: i
     return read_csv(spark, folder, table.schema)
 
 
+def load_catalog_tables(
+    spark: SparkSession, category_folder: str, result_folder: str, category_table: str, result_table: str, sample_folder: str
+) -> DataFrame:
+    """Load landed category files and exported result files into catalog tables, with an account per file.
+
+    Files are read from all folders below the given ones; of the exported ones, only those named
+    ``.csv``. Both tables are replaced, and up to 50 category rows go to ``sample_folder``. Returns
+    table_name, file (its path below the folder), loaded_rows and rejected_rows, also for files of which
+    nothing loads.
+    """
+    categories = read_landed_text(spark, category_folder, nested=True)
+    results = read_export_lines(spark, result_folder)
+    export_table_sample(spark, load_category_file(spark, categories, category_table), sample_folder)
+    replace_table(parse_result_lines(results), result_table)
+
+    def account(lines: DataFrame, folder: str, table: str, path: str, loads) -> DataFrame:
+        # The session's storage may write the folder in another way, with a scheme or without.
+        place = F.concat(F.lit(folder.split("://")[-1].removeprefix("file:").strip("/")), F.lit("/"))
+        file = F.substring_index(F.col(path), place, -1)
+        return lines.groupBy(F.lit(table.rsplit(".", 1)[-1]).alias("table_name"), file.alias("file")).agg(
+            F.count_if(loads).alias("loaded_rows"), F.count_if(~loads).alias("rejected_rows")
+        )
+
+    return account(categories, category_folder, category_table, "source_file", is_category_line()).unionByName(
+        account(check_result_lines(results), result_folder, result_table, "path", F.col("loads"))
+    )
+
+
+def export_table_roundtrip(spark: SparkSession, table: str, folder: str, copy: str) -> tuple[DataFrame, bool]:
+    """Export a whole catalog table as CSV, fill table ``copy`` from the files alone, and compare both.
+
+    Returns each distinct row with ``source_rows`` and ``loaded_rows``, how often the tables hold it,
+    and whether they are equal.
+    """
+    source = spark.table(table)
+    write_csv(source, folder)
+    compared = count_rows_in_both(source, replace_table(read_csv(spark, folder, source.schema), copy)).checkpoint()
+    return compared, compared.where("source_rows <> loaded_rows").isEmpty()
+
+
+def count_rows_in_both(source: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Each distinct row of two tables with the same columns, nulls equal, and its count in each."""
+    tagged = source.withColumn("_loaded", F.lit(False)).unionByName(loaded.withColumn("_loaded", F.lit(True)))
+    return tagged.groupBy(*source.columns).agg(
+        F.count_if(~F.col("_loaded")).alias("source_rows"), F.count_if("_loaded").alias("loaded_rows")
+    )
+
+
 @dataclass
 class ClassifierRun:
     examples: DataFrame
@@ -161,8 +255,11 @@ class ClassifierRun:
 
 def classifier_examples(rating_lines: DataFrame, classes: int = 20) -> tuple[DataFrame, DataFrame, int]:
     """Numbered, split and labelled examples, the label vocabulary and the count of excluded rows."""
+    shared_folder(rating_lines.sparkSession)
     valid = valid_ratings(rating_lines, keep=("source_file", "line_no", "line"))
     split = ordered_split(valid, C.FILE_ORDER, 0.9, drop=("line",))
+    # The vocabulary, all counts, each iteration of the fit and the metrics read these few columns again.
+    split = split.select("position", "side", "user_id", "rating", "product_id").checkpoint()
     vocabulary = C.label_vocabulary(split, classes)
     examples = C.labelled_examples(split, vocabulary)
     total = split.count()
@@ -179,7 +276,7 @@ def classifier_train(
     train = examples.where(F.col("side") == "train")
     model = C.fit_classifier(train, classes, seed=seed, max_iter=max_iter)
     if model_path:
-        model.write().overwrite().save(model_path)
+        C.SavedClassifier(model, vocabulary).save(model_path)
     holdout = examples.where(F.col("side") == "test")
     return ClassifierRun(examples, vocabulary, excluded, model, C.class_probabilities(model, holdout))
 
@@ -199,3 +296,13 @@ def classifier_train_evaluate(rating_lines: DataFrame, classes: int = 20, seed:
         [(c["train_rows"], c["test_rows"], run.excluded_rows, run.vocabulary.count(), m["loss"], m["accuracy"])],
         "train_rows bigint, test_rows bigint, excluded_rows bigint, classes int, loss double, accuracy double",
     )
+
+
+def classify_with_saved_network(
+    spark: SparkSession, rating_lines: DataFrame, records: DataFrame, model_path: str, classes: int = 20, seed: int = 42
+) -> tuple[DataFrame, JobReport]:
+    """Train the product classifier, save it, and classify typed ratings with what was saved."""
+    report = JobReport()
+    metrics = C.classifier_metrics(classifier_train(rating_lines, classes, seed, model_path).probabilities).first()
+    report["test_rows"], report["loss"], report["accuracy"] = metrics["test_rows"], metrics["loss"], metrics["accuracy"]
+    return C.SavedClassifier.load(spark, model_path).classify(records), report

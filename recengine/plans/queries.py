@@ -30,6 +30,7 @@ from recengine.sources import rating_lines as RL
 from recengine.sources import rating_records as RR
 from recengine.sources.tables import ENRICHED_RESULT, read_table
 from recengine.streaming import ingest as STREAM
+from recengine.streaming import refresh as REFRESH
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -192,6 +193,13 @@ def export_table_sample(spark, folder):
     return J.export_table_sample(spark, table, run_folder(spark, "sample"), 50)
 
 
+def export_table_csv_roundtrip(spark, folder):
+    """Export the whole category table as CSV, load the files into a second table, and compare both."""
+    db = run_database(spark, "catalog")
+    CAT.replace_table(_t(spark, folder, "product_categories"), f"{db}.product_categories")
+    return J.export_table_roundtrip(spark, f"{db}.product_categories", run_folder(spark, "csv"), f"{db}.loaded")[0]
+
+
 # ---- stored recommendation lists -----------------------------------------------------------
 
 
@@ -284,6 +292,15 @@ def recommend_top10_with_category(spark, folder):
     return CAT.replace_table(result, f"{db}.channel_result")
 
 
+def recommend_unrated_products(spark, folder):
+    """Ten best products per user that the user hasn't rated yet, published as a table of their own."""
+    model = _model(spark, folder)
+    ratings = _t(spark, folder, "rating_records")
+    top = K.top_unrated_products(model.user_factors, model.product_factors, ratings, 10)
+    result = R.enrich_with_category(top, _t(spark, folder, "product_categories"))
+    return CAT.replace_table(result, f"{run_database(spark, 'catalog')}.unrated_products")
+
+
 def score_pairs(spark, folder):
     pairs = _t(spark, folder, "stored_predictions").select("user_id", "product_id")
     return P.score_pairs(pairs, _model(spark, folder))
@@ -294,6 +311,18 @@ def evaluate_saved_model(spark, folder):
     return P.evaluate_factor_model(holdout, _model(spark, folder))
 
 
+def evaluate_top10_lists(spark, folder):
+    """How well the saved model's ten best products per user hit what users rated in the holdout."""
+    model = _model(spark, folder)
+    holdout = S.holdout_part(RR.clean_ratings(_t(spark, folder, "rating_records"))).select("user_id", "product_id")
+    relevant = holdout.distinct()
+    for key, factors in (("user_id", model.user_factors), ("product_id", model.product_factors)):
+        relevant = relevant.join(factors.select(F.col("id").alias(key)), key, "left_semi")
+    relevant = relevant.checkpoint()
+    users = model.user_factors.join(relevant.select(F.col("user_id").alias("id")), "id", "left_semi")
+    return P.evaluate_lists(K.top_products_per_user(users, model.product_factors, 10), relevant, 10)
+
+
 def validate_factor_model(spark, folder):
     return FX.validate_factor_model(_model(spark, folder), rank=10)
 
@@ -360,6 +389,30 @@ def als_grid_search(spark, folder):
         sided.unpersist()
 
 
+def compare_model_with_baselines(spark, folder):
+    """Holdout error of a fitted model next to those of plain averages, on the clean feed."""
+    sided, train, holdout = S.persisted_split(RL.valid_ratings(_t(spark, folder, "clean_rating_lines")))
+    try:
+        return A.compare_with_baselines(train, holdout, A.AlsSettings(rank=10, max_iter=10, reg_param=0.01))
+    finally:
+        sided.unpersist()
+
+
+def tune_and_publish_recommendations(spark, folder):
+    """Strict main job with tuning: the best of eight models recommends one product per user."""
+    root = run_folder(spark, "tuned")
+    result, _ = J.tune_and_publish(
+        spark,
+        _t(spark, folder, "clean_rating_lines"),
+        _t(spark, folder, "category_lines"),
+        f"{root}/categories",
+        f"{run_database(spark, 'catalog')}.channel_result",
+        f"{root}/model",
+        f"{root}/trials",
+    )
+    return result
+
+
 def train_save_model(spark, folder):
     path = run_folder(spark, "factor-model")
     model = J.train_save_model(spark, _t(spark, folder, "rating_lines"), path)
@@ -409,6 +462,12 @@ def classifier_train_evaluate(spark, folder):
     return J.classifier_train_evaluate(_t(spark, folder, "rating_lines"))
 
 
+def classify_with_saved_network(spark, folder):
+    """Train and save the product classifier, then classify the typed export with the saved files."""
+    lines, records = _t(spark, folder, "rating_lines"), _t(spark, folder, "rating_records")
+    return J.classify_with_saved_network(spark, lines, records, run_folder(spark, "classifier"))[0]
+
+
 # ---- streams -------------------------------------------------------------------------------
 
 
@@ -434,6 +493,15 @@ def stream_upsert_latest_ratings(spark, folder):
     return STREAM.read_latest(spark, f"{root}/latest")
 
 
+def stream_refresh_recommendations(spark, folder):
+    """Keep ten products per user current as rating files land; a second run resumes and changes nothing."""
+    root = run_folder(spark, "refresh")
+    products = _model(spark, folder).product_factors
+    for _ in range(2):
+        REFRESH.refresh_recommendations(spark, _landing(folder), products, f"{root}/lists", f"{root}/checkpoint")
+    return REFRESH.read_recommendations(spark, f"{root}/lists")
+
+
 # ---- building blocks on their own ----------------------------------------------------------
 
 

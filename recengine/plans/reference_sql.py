@@ -8,6 +8,7 @@ unspecified sample have no entry: their tests check laws and invariants.
 from __future__ import annotations
 
 from recengine.operators.predictions import (
+    EVALUATE_TOP10_LISTS_SQL,
     EVALUATE_SAVED_MODEL_SQL,
     JOIN_PREDICTIONS_SQL,
     REGRESSION_METRICS_SQL,
@@ -27,6 +28,7 @@ from recengine.operators.recommendations import (
 from recengine.operators.topk import (
     SIMILAR_PRODUCTS_SQL,
     TOP_PRODUCTS_PER_USER_SQL,
+    TOP_UNRATED_PRODUCTS_SQL,
     TOP_USERS_PER_PRODUCT_SQL,
     _top_sql,
 )
@@ -149,6 +151,12 @@ SELECT user_id, product_id, rating, event_time, source_file, line_no FROM (
 ) WHERE rn = 1
 """
 
+# A lossless export loads every row as often as the table holds it.
+CSV_ROUNDTRIP_SQL = """
+SELECT product_id, category, channel, count(*) AS source_rows, count(*) AS loaded_rows
+FROM product_categories GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
     "scan_categories": SCAN_CATEGORIES_SQL,
     "export_recommendations_by_category": EXPORTED_RECOMMENDATIONS_SQL,
@@ -164,6 +172,9 @@ REFERENCE_SQL = {
     "classifier_examples": CLASSIFIER_EXAMPLES_SQL,
     "classifier_label_vocabulary": CLASSIFIER_LABEL_VOCABULARY_SQL,
     "recommend_top10_with_category": TOP10_WITH_CATEGORY_SQL,
+    "recommend_unrated_products": TOP_UNRATED_PRODUCTS_SQL,
+    "evaluate_top10_lists": EVALUATE_TOP10_LISTS_SQL,
+    "export_table_csv_roundtrip": CSV_ROUNDTRIP_SQL,
     "category_rating_summary": category_rating_summary_sql(VALID_RATING_LINES_SQL),
     "cold_start_holdout_pairs": COLD_START_HOLDOUT_PAIRS_SQL,
     "ingest_rating_lines_stream": INGESTED_RATING_LINES_SQL,

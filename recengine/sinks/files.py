@@ -10,6 +10,8 @@ and a large category is still written by many tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,7 @@ _VERBATIM = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    "escape": '"',  # quotes are doubled, and backslashes are text like any other
 }
 
 
@@ -41,9 +44,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
     """
     return (
         spark.read.schema(schema)
-        .options(header="false", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-        .option("nullValue", "\u0000")
-        .option("multiLine", True)  # quoted text may hold line breaks
+        .options(header="false", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", escape='"')
+        .option("nullValue", uuid.uuid4().hex)  # what empty fields read as on their way to null; no text equals it
+        .options(multiLine="true", lineSep="\n")  # quoted text may hold line breaks of any kind
         .option("sep", sep)
         .csv(path)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recengine.functions import lines as L
+from recengine.sources.text import file_path
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +21,7 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
         .option("pathGlobFilter", "*.csv")
         .text(folder)
     )
-    return text.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    return text.select(file_path().alias("path"), F.col("value").alias("line"))
 
 
 def check_result_lines(lines: DataFrame, separator: str = "|") -> DataFrame:

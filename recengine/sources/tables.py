@@ -16,6 +16,8 @@ RATING_LINES = T.StructType(
 
 CATEGORY_LINES = RATING_LINES
 
+CLEAN_RATING_LINES = RATING_LINES
+
 RATING_RECORDS = T.StructType(
     [
         T.StructField("user_id", T.IntegerType()),
@@ -94,6 +96,7 @@ ENRICHED_RESULT = T.StructType(
 SCHEMAS = {
     "rating_lines": RATING_LINES,
     "category_lines": CATEGORY_LINES,
+    "clean_rating_lines": CLEAN_RATING_LINES,
     "rating_records": RATING_RECORDS,
     "stored_predictions": STORED_PREDICTIONS,
     "product_categories": PRODUCT_CATEGORIES,

@@ -14,6 +14,7 @@ from recengine.session import local_session
 PROJECT_TABLES = (
     "rating_lines",
     "category_lines",
+    "clean_rating_lines",
     "rating_records",
     "stored_predictions",
     "product_categories",
