@@ -89,10 +89,6 @@ def rating_file_quality_report(lines: DataFrame) -> DataFrame:
     return report.withColumn("repeated_rows", F.col("total_rows") - F.col("distinct_rows")).drop("distinct_rows")
 
 
-def valid_matrix_size(lines: DataFrame) -> DataFrame:
-    return rating_matrix_size(valid_ratings(lines))
-
-
 # Reference SQL (DuckDB) for the reports over a view named rating_lines.
 COUNT_RATINGS_SQL = f"""
 SELECT count(*) AS total_lines, count(*) FILTER (WHERE reason IS NULL) AS valid_lines,

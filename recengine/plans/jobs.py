@@ -213,7 +213,7 @@ def load_catalog_tables(
 
     def account(lines: DataFrame, folder: str, table: str, path: str, loads) -> DataFrame:
         # The session's storage may write the folder in another way, with a scheme or without.
-        place = F.concat(F.lit(folder.split("://")[-1].removeprefix("file:").strip("/")), F.lit("/"))
+        place = folder.split("://")[-1].removeprefix("file:").strip("/") + "/"
         file = F.substring_index(F.col(path), place, -1)
         return lines.groupBy(F.lit(table.rsplit(".", 1)[-1]).alias("table_name"), file.alias("file")).agg(
             F.count_if(loads).alias("loaded_rows"), F.count_if(~loads).alias("rejected_rows")

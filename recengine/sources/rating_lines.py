@@ -26,17 +26,6 @@ def check_rating_lines(lines: DataFrame, separator: str = "|") -> DataFrame:
     return with_fields.withColumn("reason", reason)
 
 
-def typed_ratings(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed rows of the valid lines of a checked feed, keeping the named input columns."""
-    fields = F.col("fields")
-    return checked.where(F.col("reason").isNull()).select(
-        *keep,
-        L.typed_user(fields).alias("user_id"),
-        L.typed_product(fields).alias("product_id"),
-        L.typed_rating(fields).alias("rating"),
-    )
-
-
 def valid_ratings(lines: DataFrame, keep: tuple[str, ...] = (), separator: str = "|") -> DataFrame:
     """Typed ratings of the valid lines, repeats kept (drop mode of the parser).
 

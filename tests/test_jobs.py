@@ -11,11 +11,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from conftest import data_dir
+from recengine.operators.als import AlsSettings, compare_with_baselines
 from recengine.operators.factors import FactorModel
-from recengine.plans import cli, jobs
+from recengine.plans import cli, jobs, queries
 from recengine.session import run_database
+from recengine.sinks.catalog import scan_table
 from recengine.sinks.files import read_by_category, write_by_category
-from recengine.sources.tables import ENRICHED_RESULT, read_table
+from recengine.sources.tables import ENRICHED_RESULT, PRODUCT_CATEGORIES, RATING_LINES, read_table
 
 
 def _file(path: str, text: str) -> None:
@@ -92,3 +94,93 @@ def test_strict_main_job_stops_before_it_publishes(spark, scratch):
     with pytest.raises(PySparkException, match="invalid rating line"):
         jobs.train_recommend_publish(spark, *feeds, f"{scratch}/exports", table, strict=True)
     assert not spark.catalog.tableExists(table) and not os.path.exists(f"{scratch}/exports")
+
+
+CLEAN = [(u, p, 1.0 + (u * p) % 5) for u in range(1, 25) for p in range(10, 22) if (u + p) % 4]
+
+
+def _feed(spark, rows):
+    # A made-up feed for the test.
+    table = [("f.txt", i, None, line) for i, line in enumerate(rows)]
+    return spark.createDataFrame(table, RATING_LINES)
+
+
+def test_tuning_publishes_the_best_model_and_nothing_from_a_bad_feed(spark, scratch):
+    lines = [f"{u}|{p}|{r}" for u, p, r in CLEAN]
+    categories = _feed(spark, ["10,books,web", "11,toys,app", "11,books,app", "x,bad,web"])
+    db = run_database(spark, "jobs_test")
+    places = (f"{scratch}/out", f"{db}.channel_result", f"{scratch}/model", f"{scratch}/trials")
+    grid = [AlsSettings(rank=2, max_iter=3, reg_param=r) for r in (0.01, 5.0)]
+    with pytest.raises(PySparkException, match="f.txt:276: 1;2;3"):
+        jobs.tune_and_publish(spark, _feed(spark, [*lines, *lines[: 276 - len(lines)], "1;2;3"]), categories, *places, grid=grid)
+    assert not os.listdir(scratch) and not spark.catalog.tableExists(places[1])
+    for _ in range(2):  # a rerun replaces what the first run published
+        table, report = jobs.tune_and_publish(spark, _feed(spark, lines), categories, *places, grid=grid)
+    trials = spark.read.parquet(places[3]).collect()
+    assert len(trials) == 4 and report["rmse"] == min(t["rmse"] for t in trials) and report["reg_param"] == 0.01
+    model = FactorModel.load(spark, places[2])
+    assert table.select("user_id").distinct().count() == model.user_factors.count()
+    exported = read_by_category(spark, places[0], ENRICHED_RESULT)
+    assert sorted(map(str, exported.collect())) == sorted(map(str, table.where("category is not null").collect()))
+
+
+def test_baselines_are_the_training_averages(spark):
+    rows = spark.createDataFrame([(u, p, float(r)) for u, p, r in CLEAN], "user_id int, product_id int, rating double")
+    train, test = rows.where("(user_id + 2 * product_id) % 5 > 0"), rows.where("(user_id + 2 * product_id) % 5 = 0")
+    test = test.unionByName(spark.createDataFrame([(999, 10, 1.0), (1, 999, 2.0)], rows.schema))
+    found = compare_with_baselines(train, test, AlsSettings(rank=2, max_iter=3)).first()
+    learned, asked = [[tuple(r) for r in t.collect()] for t in (train, test)]
+
+    def error(mean):
+        scored = [(r - mean(u, p)) ** 2 for u, p, r in asked if 999 not in (u, p)]
+        return (sum(scored) / len(scored)) ** 0.5
+
+    def average(fits):
+        return np.mean([r for u, p, r in learned if fits(u, p)])
+
+    assert tuple(found)[:3] == (len(learned), len(asked), len(asked) - 2) and found["model_rmse"] > 0
+    assert found["mean_rmse"] == pytest.approx(error(lambda u, p: average(lambda *_: True)))
+    assert found["user_mean_rmse"] == pytest.approx(error(lambda u, p: average(lambda v, _: v == u)))
+    assert found["product_mean_rmse"] == pytest.approx(error(lambda u, p: average(lambda _, q: q == p)))
+    nothing = compare_with_baselines(train, test.where("false"), AlsSettings(rank=2, max_iter=3)).first()
+    assert tuple(nothing)[1:] == (0, 0, None, None, None, None)
+
+
+def test_catalog_load_accounts_for_every_file(spark, scratch, capsys):
+    # Made-up files for the test; of one nothing loads, and names hold what paths must escape.
+    _file(f"{scratch}/catalog/a b/1+2%.txt", "10,books,web\n\n11, toys\n")
+    _file(f"{scratch}/catalog/none.txt", "header\n")
+    _file(f"{scratch}/results/é/x.csv", "1|10|2.5|books|web\n1,10,2.5\n")
+    _file(f"{scratch}/results/old.csv", "x\n")
+    _file(f"{scratch}/results/note.txt", "1|10|2.5|books|web\n")
+    db = run_database(spark, "jobs_test")
+    folders = ("--categories", f"{scratch}/catalog", "--results", f"{scratch}/results", "--sample", f"{scratch}/sample")
+    report = _run(capsys, "load-catalog", *folders, "--database", db, "--report", f"{scratch}/report")
+    assert report == {"files": 4, "loaded_rows": 3, "rejected_rows": 4}
+    files = {(r.table_name, r.file): (r.loaded_rows, r.rejected_rows) for r in spark.read.json(f"{scratch}/report").collect()}
+    assert files == {
+        ("category_type", "a b/1+2%.txt"): (2, 1), ("category_type", "none.txt"): (0, 1),
+        ("recommend_result", "é/x.csv"): (1, 1), ("recommend_result", "old.csv"): (0, 1),
+    }
+    assert {tuple(r) for r in scan_table(spark, f"{db}.category_type").collect()} == {(10, "books", "web"), (11, " toys", None)}
+    assert [tuple(r) for r in scan_table(spark, f"{db}.recommend_result").collect()] == [(1, 10, 2.5, "books", "web")]
+
+
+def test_csv_export_loses_nothing(spark, scratch, capsys):
+    texts = [None, "", " ", "a,b", '"', 'a"b', '""', "\\", 'a\\"b', "\\,", "\r", "\n", "a\r\nb", "\t", "\0", "07", "7", "#x", "null", "é中😀", " x ", "x\\"]
+    rows = [(i % 3, a, b) for i, (a, b) in enumerate([*zip(texts, texts[1:]), *zip(texts, texts), (None, None), (None, None)])]
+    db = run_database(spark, "jobs_test")
+    spark.createDataFrame(rows, PRODUCT_CATEGORIES).write.saveAsTable(f"{db}.source")
+    argv = ("--table", f"{db}.source", "--output", f"{scratch}/csv", "--copy", f"{db}.copy")
+    assert _run(capsys, "check-export", *argv)["equal"]
+    assert sorted(map(repr, rows)) == sorted(repr(tuple(r)) for r in spark.table(f"{db}.copy").collect())
+    one_more = spark.table(f"{db}.copy").unionByName(spark.createDataFrame([(0, None, None)], PRODUCT_CATEGORIES))
+    differing = jobs.count_rows_in_both(spark.table(f"{db}.source"), one_more).where("source_rows <> loaded_rows")
+    assert [tuple(r)[:3] for r in differing.collect()] == [(0, None, None)]
+
+
+def test_pairs_and_predictions_of_the_feed(spark, sf0001):
+    pairs = queries.project_pairs(spark, sf0001)
+    assert pairs.columns == ["user_id", "product_id"] and pairs.count() == queries.parse_rating_lines(spark, sf0001).count()
+    predicted = queries.als_predict(spark, sf0001).collect()
+    assert predicted and all(np.isfinite(r["prediction"]) for r in predicted)
