@@ -43,6 +43,7 @@ def train_recommend_publish(spark: SparkSession, args: argparse.Namespace) -> di
         settings=settings,
         k=args.top,
         model_path=args.model,
+        users_for_products=args.users_for_products,
     )
     return report.values
 
@@ -129,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     trp.add_argument("--blocks", type=int, help="ALS blocks; by default they follow the number of ratings")
     trp.add_argument("--top", type=int, default=1)
     trp.add_argument("--model", help="also save the factor model here")
+    trp.add_argument("--users-for-products", action="store_true", help="publish the best users of each product instead")
 
     tuned = job("tune-and-publish", tune_and_publish, "fit a parameter grid on a clean feed, publish the best model's results")
     tuned.add_argument("--ratings", required=True, help="an invalid line fails the job")

@@ -14,7 +14,7 @@ from recengine.operators import classifier as C
 from recengine.operators.factors import FactorModel
 from recengine.operators.recommendations import enrich_with_category
 from recengine.operators.splits import ordered_split, persisted_split
-from recengine.operators.topk import top_k_by_dot
+from recengine.operators.topk import top_products_per_user, top_users_per_product
 from recengine.session import shared_folder
 from recengine.sinks.catalog import replace_table
 from recengine.sinks.files import read_csv, write_by_category, write_csv
@@ -57,10 +57,12 @@ def count_dropped(lines: DataFrame, kept: DataFrame, report: JobReport) -> None:
     report["invalid_rating_lines"] = total - kept.count()
 
 
-def recommend_with_categories(model: FactorModel, categories: DataFrame, k: int) -> DataFrame:
-    """Top-k products per user from a factor model, left-joined to the category rows."""
-    top = top_k_by_dot(model.user_factors, model.product_factors, k, "user_id", "product_id")
-    return enrich_with_category(top, categories)
+def recommend_with_categories(
+    model: FactorModel, categories: DataFrame, k: int, users_for_products: bool = False
+) -> DataFrame:
+    """Top-k products per user from a factor model, or users per product, left-joined to the category rows."""
+    search = top_users_per_product if users_for_products else top_products_per_user
+    return enrich_with_category(search(model.user_factors, model.product_factors, k), categories)
 
 
 def train_recommend_publish(
@@ -73,13 +75,15 @@ def train_recommend_publish(
     settings: A.AlsSettings = A.PUBLISH_SETTINGS,
     k: int = 1,
     model_path: str | None = None,
+    users_for_products: bool = False,
 ) -> tuple[DataFrame, JobReport]:
     """Parse, split 80/20, fit, evaluate, recommend, enrich and publish.
 
     Publishes the full result to catalog table ``table`` and one headerless
     CSV folder per non-empty category under ``output_folder``. The result is
     materialised once, so both sinks hold exactly the same rows and a rerun
-    replaces them without duplicates.
+    replaces them without duplicates. With ``users_for_products`` it holds the
+    best users of each product instead.
     """
     shared_folder(spark)
     report = JobReport()
@@ -93,19 +97,19 @@ def train_recommend_publish(
         factors = FactorModel.from_als(model)
         if model_path:
             factors.save(model_path, overwrite=True)
-        published = publish_recommendations(factors, category_lines, k, output_folder, table)
+        published = publish_recommendations(factors, category_lines, k, output_folder, table, users_for_products)
     finally:
         sided.unpersist()
     return published, report
 
 
 def publish_recommendations(
-    model: FactorModel, category_lines: DataFrame, k: int, output_folder: str, table: str
+    model: FactorModel, category_lines: DataFrame, k: int, output_folder: str, table: str, users_for_products: bool = False
 ) -> DataFrame:
-    """Top-k products per user with categories, written to a catalog table and to one CSV folder per category."""
-    result = recommend_with_categories(model, scan_categories(category_lines), k).select(
-        F.col("user_id").cast("int").alias("user_id"),
-        F.col("product_id").cast("int").alias("product_id"),
+    """Top-k lists with categories, written to a catalog table and to one CSV folder per category."""
+    ids = ["product_id", "user_id"] if users_for_products else ["user_id", "product_id"]
+    result = recommend_with_categories(model, scan_categories(category_lines), k, users_for_products).select(
+        *(F.col(name).cast("int").alias(name) for name in ids),
         "score",
         "rec_rank",
         "category",

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from recengine.operators import als as A
 from recengine.operators import classifier as C
+from recengine.operators import explanations as E
 from recengine.operators import factors as FX
+from recengine.operators import overlaps as O
 from recengine.operators import predictions as P
 from recengine.operators import quality as Q
 from recengine.operators import recommendations as R
+from recengine.operators import runs as RUNS
 from recengine.operators import splits as S
 from recengine.operators import topk as K
 from recengine.operators import tuning as T
@@ -29,6 +32,7 @@ from recengine.sources import categories as CATS
 from recengine.sources import rating_lines as RL
 from recengine.sources import rating_records as RR
 from recengine.sources.tables import ENRICHED_RESULT, read_table
+from recengine.streaming import charts as CHARTS
 from recengine.streaming import ingest as STREAM
 from recengine.streaming import refresh as REFRESH
 
@@ -108,6 +112,11 @@ def category_rating_summary(spark, folder):
     return R.category_rating_summary(_ratings(spark, folder), _t(spark, folder, "product_categories"))
 
 
+def also_rated_products(spark, folder):
+    """The ten products whose raters overlap most with each product's own, published as a table of their own."""
+    return CAT.replace_table(O.also_rated(_ratings(spark, folder)), f"{run_database(spark, 'catalog')}.also_rated")
+
+
 def cold_start_holdout_pairs(spark, folder):
     ratings = _ratings(spark, folder)
     return A.cold_start_pairs(S.training_part(ratings), S.holdout_part(ratings))
@@ -261,6 +270,19 @@ def load_result_files(spark, folder):
     return table
 
 
+def export_recommendation_changes(spark, folder):
+    """Export what changed between the two latest published runs, and read it back."""
+    path = run_folder(spark, "changes")
+    changes = RUNS.run_changes(RUNS.exported_runs(_t(spark, folder, "export_lines")))
+    FILES.write_csv(changes, path)
+    return FILES.read_csv(spark, path, changes.schema)
+
+
+def measure_published_recommendations(spark, folder):
+    """Per published run and category, how many recommended products users then rated, and how well."""
+    return RUNS.measure_runs(RUNS.exported_runs(_t(spark, folder, "export_lines")), _t(spark, folder, "rating_records"))
+
+
 # ---- factor models -------------------------------------------------------------------------
 
 
@@ -311,6 +333,13 @@ def evaluate_saved_model(spark, folder):
     return P.evaluate_factor_model(holdout, _model(spark, folder))
 
 
+def explain_recommendations(spark, folder):
+    """The three rated products that add most to the score of each stored recommendation."""
+    ratings = RR.clean_ratings(_t(spark, folder, "rating_records")).where(F.abs("rating") < float("inf"))
+    recommended = R.flatten_recommendations(_t(spark, folder, "user_recommendations"))
+    return E.explain_recommendations(recommended, ratings, _model(spark, folder).product_factors, k=3)
+
+
 def evaluate_top10_lists(spark, folder):
     """How well the saved model's ten best products per user hit what users rated in the holdout."""
     model = _model(spark, folder)
@@ -398,6 +427,19 @@ def compare_model_with_baselines(spark, folder):
         sided.unpersist()
 
 
+def backtest_factor_model(spark, folder):
+    """For each month, the error of a model fitted on all earlier months of the clean feed."""
+    ratings = RL.valid_ratings(_t(spark, folder, "clean_rating_lines"), keep=("landed_at",))
+    # Months are those of UTC, whatever the session's time zone.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_timestamp("landed_at") / 86400).cast("int"))
+    month = F.trunc(day, "month").alias("period")
+    ratings = ratings.select("user_id", "product_id", "rating", month).persist()
+    try:
+        return A.backtest(ratings, A.AlsSettings(rank=10, max_iter=10, reg_param=0.01)).withColumnRenamed("period", "month")
+    finally:
+        ratings.unpersist()
+
+
 def tune_and_publish_recommendations(spark, folder):
     """Strict main job with tuning: the best of eight models recommends one product per user."""
     root = run_folder(spark, "tuned")
@@ -431,6 +473,14 @@ def train_recommend_publish(spark, folder):
     return result
 
 
+def recommend_users_for_products(spark, folder):
+    """The main job the other way round: the best user of each product, published as a table of its own."""
+    lines, categories = (_t(spark, folder, name) for name in ("rating_lines", "category_lines"))
+    table = f"{run_database(spark, 'catalog')}.users_for_products"
+    out = run_folder(spark, "category-export")
+    return J.train_recommend_publish(spark, lines, categories, out, table, users_for_products=True)[0]
+
+
 def best_trial(spark, folder):
     return T.best_trial(_t(spark, folder, "tuning_trials"))
 
@@ -493,6 +543,14 @@ def stream_upsert_latest_ratings(spark, folder):
     return STREAM.read_latest(spark, f"{root}/latest")
 
 
+def stream_weekly_product_charts(spark, folder):
+    """Weekly charts of the ten most rated products from the landed lines; a second run changes nothing."""
+    root = run_folder(spark, "charts")
+    for _ in range(2):
+        CHARTS.refresh_charts(spark, _landing(folder), f"{root}/raters", f"{root}/checkpoint")
+    return CHARTS.read_charts(spark, f"{root}/raters")
+
+
 def stream_refresh_recommendations(spark, folder):
     """Keep ten products per user current as rating files land; a second run resumes and changes nothing."""
     root = run_folder(spark, "refresh")

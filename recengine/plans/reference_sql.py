@@ -7,6 +7,7 @@ unspecified sample have no entry: their tests check laws and invariants.
 
 from __future__ import annotations
 
+from recengine.operators.overlaps import also_rated_sql
 from recengine.operators.predictions import (
     EVALUATE_TOP10_LISTS_SQL,
     EVALUATE_SAVED_MODEL_SQL,
@@ -25,6 +26,7 @@ from recengine.operators.recommendations import (
     category_rating_summary_sql,
     unified_ratings_sql,
 )
+from recengine.operators.runs import MEASURE_RUNS_SQL, RUN_CHANGES_SQL
 from recengine.operators.topk import (
     SIMILAR_PRODUCTS_SQL,
     TOP_PRODUCTS_PER_USER_SQL,
@@ -48,6 +50,7 @@ from recengine.sources.rating_lines import (
     VALID_RATING_LINES_SQL,
 )
 from recengine.sources.rating_records import CLEAN_RATINGS_SQL, INGEST_RATING_RECORDS_SQL, PREVIEW_RATINGS_SQL
+from recengine.streaming.charts import WEEKLY_CHARTS_SQL
 
 # The split bucket of a pair, as DuckDB computes it.
 BUCKET_SQL = "CAST(('0x' || substr(md5(concat_ws(':', 42, user_id, product_id)), 1, 8))::BIGINT % 10000 AS INTEGER)"
@@ -174,7 +177,11 @@ REFERENCE_SQL = {
     "recommend_top10_with_category": TOP10_WITH_CATEGORY_SQL,
     "recommend_unrated_products": TOP_UNRATED_PRODUCTS_SQL,
     "evaluate_top10_lists": EVALUATE_TOP10_LISTS_SQL,
+    "also_rated_products": also_rated_sql(VALID_RATING_LINES_SQL),
     "export_table_csv_roundtrip": CSV_ROUNDTRIP_SQL,
+    "export_recommendation_changes": RUN_CHANGES_SQL,
+    "measure_published_recommendations": MEASURE_RUNS_SQL,
+    "stream_weekly_product_charts": WEEKLY_CHARTS_SQL,
     "category_rating_summary": category_rating_summary_sql(VALID_RATING_LINES_SQL),
     "cold_start_holdout_pairs": COLD_START_HOLDOUT_PAIRS_SQL,
     "ingest_rating_lines_stream": INGESTED_RATING_LINES_SQL,

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from conftest import data_dir
-from recengine.operators.als import AlsSettings, compare_with_baselines
+from recengine.operators.als import AlsSettings, backtest, compare_with_baselines
 from recengine.operators.factors import FactorModel
 from recengine.plans import cli, jobs, queries
 from recengine.session import run_database
@@ -184,3 +184,30 @@ def test_pairs_and_predictions_of_the_feed(spark, sf0001):
     assert pairs.columns == ["user_id", "product_id"] and pairs.count() == queries.parse_rating_lines(spark, sf0001).count()
     predicted = queries.als_predict(spark, sf0001).collect()
     assert predicted and all(np.isfinite(r["prediction"]) for r in predicted)
+
+
+def test_backtest_fits_on_earlier_periods_only(spark):
+    rows = [(u, p, float(r), 1 + (u + p) % 3) for u, p, r in CLEAN]
+    ratings = spark.createDataFrame([*rows, (1, 10, 2.0, 9), (999, 10, 2.0, 9)], "user_id int, product_id int, rating double, period int")
+    settings = AlsSettings(rank=2, max_iter=3)
+    found = {r.period: r for r in backtest(ratings, settings).collect()}
+    sizes = [sum(r[3] == period for r in rows) for period in (1, 2, 3)]
+    assert {p: tuple(r)[1:4] for p, r in found.items()} == {
+        2: (sizes[0], sizes[1], found[2].scored_rows), 3: (sizes[0] + sizes[1], sizes[2], found[3].scored_rows), 9: (len(rows), 2, 1),
+    }
+    direct = compare_with_baselines(ratings.where("period < 3"), ratings.where("period = 3"), settings).first()
+    assert (found[3].model_rmse, found[3].mean_rmse) == pytest.approx((direct.model_rmse, direct.mean_rmse))
+    assert backtest(ratings.where("period = 1"), settings).collect() == []
+
+
+def test_best_users_for_products_leave_the_main_table_alone(spark, scratch):
+    lines = _feed(spark, [*(f"{u}|{p}|{r}" for u, p, r in CLEAN), "bad line"])
+    categories = _feed(spark, ["10,books,web", "11,toys,app", "11,books,app"])
+    db = run_database(spark, "jobs_test")
+    table, report = jobs.train_recommend_publish(
+        spark, lines, categories, f"{scratch}/out", f"{db}.users_for_products", users_for_products=True
+    )
+    assert report["invalid_rating_lines"] == 1 and report["rmse"] > 0
+    assert table.columns == ["product_id", "user_id", "score", "rec_rank", "category", "channel"]
+    assert sorted(r["product_id"] for r in table.collect()) == sorted([11, *range(10, 22)])
+    assert sorted(os.listdir(f"{scratch}/out"))[-2:] == ["category_key=books", "category_key=toys"]
