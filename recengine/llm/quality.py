@@ -107,7 +107,8 @@ def train(labelled: DataFrame, settings: Training = Training()) -> np.ndarray:
     place = F.xxhash64(F.lit(17), "doc_id")
     share = min(1.0, settings.texts / max(1, labelled.count()))
     sample = labelled.withColumn("place", place).where(F.col("place") <= int(share * 2**64) - 2**63 - 1)
-    learned = sample.select("text", "label", "place").coalesce(1).mapInArrow(_learn(settings), "number long, weight double")
+    # Only the sample travels to that task; coalesce would make it read the whole corpus.
+    learned = sample.select("text", "label", "place").repartition(1).mapInArrow(_learn(settings), "number long, weight double")
     weights = np.zeros(2**WEIGHT_BITS + 1)
     for row in learned.collect():  # no more rows than there are weights
         weights[row.number] = row.weight

@@ -93,10 +93,10 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(_table(spark, folder, "documents"), read_vocabulary(_tokenizer()))
 
 
-def tokenized(documents: DataFrame) -> DataFrame:
+def tokenized(documents: DataFrame, order: Column | None = None) -> DataFrame:
     """Write documents as token files in the shared folder, and list them as the files hold them."""
     folder = run_folder(documents.sparkSession, "tokens")
-    return read_documents(write_tokens(documents, _tokenizer(), folder, end_id=1), folder)
+    return read_documents(write_tokens(documents, _tokenizer(), folder, end_id=1, order=order), folder)
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -128,18 +128,21 @@ def _write(folder: str, definition: str, length: int, end_id: int):
     return write
 
 
-def write_tokens(documents: DataFrame, definition: str, folder: str, end_id: int, length: int = 2048) -> DataFrame:
+def write_tokens(
+    documents: DataFrame, definition: str, folder: str, end_id: int, length: int = 2048, order: Column | None = None
+) -> DataFrame:
     """Encode all texts and write them to ``folder``, which all executors reach; return the manifest.
 
     ``definition`` is the content of a tokenizer's JSON file. Null texts are empty and have an end
     id alone. Documents are written in ascending doc_id, those without one first; rows that repeat
-    a doc_id are all written, in the order of their texts. The manifest (part, name, n_documents,
+    a doc_id are all written, in the order of their texts. Another ``order`` can be given, such as
+    random numbers, so that a model doesn't meet copies and sources one after another. The manifest (part, name, n_documents,
     n_ids) lists the files in that order by part.
     """
     return (
-        documents.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        documents.select(F.col("doc_id").cast("long"), "text", (F.col("doc_id").cast("long") if order is None else order).alias("place"))
+        .repartitionByRange("place")
+        .sortWithinPartitions("place", "text")
         .mapInArrow(_write(folder, definition, length, end_id), MANIFEST)
         .checkpoint()
     )
