@@ -3,6 +3,10 @@
 Each stage takes the documents that its predecessor kept. Texts of poor quality go first, then all
 but one of each group of near copies, then documents that hold benchmark items. Sources are mixed
 to their weights by repeating or leaving out documents, and the rest is written as token ids.
+
+Documents may have any columns besides doc_id, text and source; all stages but the last return them as
+they are. Null and empty texts are scored like others, have no copies and no leaks, aren't taken by the mix,
+and have an end id alone in token files. Rows that repeat a doc_id stay or go together.
 """
 
 from __future__ import annotations
@@ -27,7 +31,10 @@ def keep_good_texts(spark: SparkSession, documents: DataFrame, folder: str) -> D
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     texts = documents.select("doc_id", "text")
     weights = train(texts.join(labels, "doc_id").where(~queries.held_out()))
-    return score(documents, weights, "quality_score").where(F.col("quality_score") >= queries.QUALITY_BAR).select(documents.columns)
+    column = "score"
+    while column in documents.columns:
+        column += "_"
+    return score(documents, weights, column).where(F.col(column) >= queries.QUALITY_BAR).select(documents.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -43,14 +50,15 @@ def drop_leaked_benchmarks(spark: SparkSession, documents: DataFrame, folder: st
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Repeat documents, or leave them out, so that the sources share the words by their weights."""
     copies = take_documents(documents).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
-    taken = documents.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    repeated = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), taken["copies"])))
-    return repeated.select([documents[name] for name in documents.columns])
+    # Whole documents in one column, whose names can't clash with others.
+    held = documents.select(F.struct("*").alias("document"))
+    taken = held.join(copies.where("copies > 0"), F.col("document.doc_id").eqNullSafe(F.col("taken_id")))
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def write_token_files(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Write the mix as token files and list the documents in them."""
-    return queries.tokenized(documents)
+    """Write the mix as token files, in random order, and list the documents in them."""
+    return queries.tokenized(documents, order=F.rand(seed=0))
 
 
 STAGES = [
