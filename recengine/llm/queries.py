@@ -74,7 +74,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """List the lines of each document that no earlier line resembles by up to two edits."""
+    """List the lines of each document that no earlier line resembles but for two bytes or a few words."""
     return distinct_lines(_table(spark, folder, "documents"), edits=2)
 
 

@@ -6,6 +6,9 @@ each line is filed under its own segments and under those substrings that could
 line as long or slightly shorter. Lines that meet under a key are compared, those that are alike are
 linked, and the first line of each linked group stays.
 
+Edits are counted twice: in bytes, for typing errors, and in words, for another name, date or number.
+Longer lines may differ by more words.
+
 Keys and places travel as hashes and numbers. Texts do so only to be compared.
 """
 
@@ -20,18 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recengine.llm.components import connected_components, grouped, spanning_links
-from recengine.llm.text import SPACE, WORD_BASE, flat, pieces, span_hashes, spread
+from recengine.llm.text import SPACE, WORD_BASE, flat, pieces, span_hashes, spread, words
 
 EDITS = 2
 
 # Shorter lines, in bytes, are copies only if they are equal: a few edits make another line of them.
 SHORTEST = 20
 
+# How many words may differ in lines of so many words or more, the shorter line counting.
+WORD_EDITS = {8: 1, 32: 2, 48: 3}
+
 # Bytes of text that are compared in one group, each line counting as LIGHTEST at least.
 HEAVIEST = 4 << 20
 LIGHTEST = 256
 
 _LINKS_AT_ONCE = 100_000
+_LENGTHS, _ALLOWED = np.array(list(WORD_EDITS)), np.array([0, *WORD_EDITS.values()])
 
 
 def _lines(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -72,16 +79,16 @@ def _places(with_text: bool):
     return places
 
 
-def segment_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that lines are filed under, and the line (as an index) of each key.
+def _segments(starts: np.ndarray, ends: np.ndarray, edits: int, lengths: tuple[float, float]) -> list[np.ndarray]:
+    """Start, end, salt and owner of what could be a segment of a line as long or slightly shorter.
 
-    Two lines of SHORTEST bytes or more that are within ``edits`` edits share a key.
+    Only segments of lines with ``lengths[0]`` to ``lengths[1]`` units, the latter excluded.
     """
     sizes, begins, stops, salts, owners = ends - starts, [], [], [], []
     for shorter in range(edits + 1):
-        # Segments of a line that is ``shorter`` bytes shorter; the last ones are longer by one.
+        # Segments of a line that is ``shorter`` units shorter; the last ones are longer by one.
         length = sizes - shorter
-        own = np.flatnonzero(length >= SHORTEST)
+        own = np.flatnonzero((length >= lengths[0]) & (length < lengths[1]))
         small, rest = np.divmod(length[own], edits + 1)
         for segment in range(edits + 1):
             longer = segment - (edits + 1 - rest)
@@ -95,8 +102,30 @@ def segment_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits:
                 stops.append((at + move + size)[inside])
                 salts.append((length[own] * (edits + 1) + segment)[inside])
                 owners.append(own[inside])
-    hashes = span_hashes(data, np.concatenate(begins), np.concatenate(stops))
-    return spread(hashes * np.uint64(WORD_BASE) + np.concatenate(salts).astype(np.uint64)), np.concatenate(owners)
+    return [np.concatenate(x) for x in (begins, stops, salts, owners)]
+
+
+def segment_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that lines are filed under, and the line (as an index) of each key.
+
+    Two lines of SHORTEST bytes or more share a key if they are within ``edits`` edits of bytes, or
+    within the edits of words that WORD_EDITS allows.
+    """
+    begin, stop, salt, owner = _segments(starts, ends, edits, (SHORTEST, np.inf))
+    found = [(span_hashes(data, begin, stop), salt, owner)]
+    # The same with words as units, one space between them. No word reaches over the borders of a line.
+    word_starts, word_ends, _ = words(data, np.concatenate([[0], starts, ends, [len(data)]]))
+    held = ~SPACE[data]
+    held[word_ends[word_ends < len(data)]] = True
+    place = np.append(0, np.cumsum(held))
+    spaced = np.where(SPACE[data], 32, data)[held]
+    long = np.flatnonzero(ends - starts >= SHORTEST)
+    first, last = np.searchsorted(word_starts, starts[long]), np.searchsorted(word_starts, ends[long])
+    for (shortest, allowed), longest in zip(WORD_EDITS.items(), [*list(WORD_EDITS)[1:], np.inf]):
+        begin, stop, salt, owner = _segments(first, last, allowed, (shortest, longest))
+        found.append((span_hashes(spaced, place[word_starts[begin]], place[word_ends[stop - 1]]), salt, long[owner]))
+    hashes, salts, owners = (np.concatenate(x) for x in zip(*found))
+    return spread(hashes * np.uint64(WORD_BASE) + salts.astype(np.uint64)), owners
 
 
 def _keys(edits: int):
@@ -132,8 +161,8 @@ def _met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(**dict(zip(("node", "line", "size"), held)))
 
 
-def within_edits(a: bytes, b: bytes, edits: int) -> bool:
-    """Whether ``edits`` insertions, deletions and substitutions of bytes turn ``a`` into ``b``.
+def within_edits(a: bytes | tuple, b: bytes | tuple, edits: int) -> bool:
+    """Whether ``edits`` insertions, deletions and substitutions of bytes, or of words, turn ``a`` into ``b``.
 
     Bit-parallel and banded: for each number of edits, one integer holds the diagonals reached.
     """
@@ -164,19 +193,31 @@ def within_edits(a: bytes, b: bytes, edits: int) -> bool:
     return bool(reached[edits] >> (len(a) - len(b) + edits) & 1)
 
 
+def _kinds(values: Iterable[np.ndarray]) -> np.ndarray:
+    """How often each of 32 kinds of units occurs in each line; an edit changes two of these counts at most."""
+    return np.stack([np.bincount(v & 31, minlength=32) for v in values]).astype(np.int32)
+
+
 def _compare(edits: int):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
         for group in grouped(batches, "node"):
             lines = group.column("line").to_numpy()
             texts = group.column("content").to_pylist()
-            # How often each kind of byte occurs; an edit changes two of these counts at most.
-            counts = np.stack([np.bincount(np.frombuffer(t, np.uint8) & 31, minlength=32) for t in texts]).astype(np.int32)
+            split = [tuple(t.split()) for t in texts]
+            n_words = np.array([len(s) for s in split])
+            byte_kinds = _kinds(np.frombuffer(t, np.uint8) for t in texts)
+            word_kinds = _kinds(np.fromiter(map(hash, s), np.int64, len(s)) for s in split)
 
             def similar(one: int, others: np.ndarray) -> np.ndarray:
-                near = np.abs(counts[others] - counts[one]).sum(axis=1) <= 2 * edits
-                for at in np.flatnonzero(near):
-                    near[at] = within_edits(texts[one], texts[others[at]], edits)
+                allowed = _ALLOWED[np.searchsorted(_LENGTHS, np.minimum(n_words[others], n_words[one]), side="right")]
+                near = np.abs(byte_kinds[others] - byte_kinds[one]).sum(axis=1) <= 2 * edits
+                near_words = (allowed > 0) & (np.abs(word_kinds[others] - word_kinds[one]).sum(axis=1) <= 2 * allowed)
+                for at in np.flatnonzero(near | near_words):
+                    other = others[at]
+                    near[at] = (near_words[at] and within_edits(split[one], split[other], int(allowed[at]))) or (
+                        near[at] and within_edits(texts[one], texts[other], edits)
+                    )
                 return near
 
             for one, others in spanning_links(len(lines), similar):
@@ -211,8 +252,8 @@ def distinct_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     """The lines of each document that aren't copies of an earlier line: doc_id, n_lines, n_kept, kept.
 
     ``kept`` lists line numbers from 0 in ascending order. Lines are copies if they are equal, or if
-    both have SHORTEST bytes or more and differ by up to ``edits`` bytes, also by way of other
-    lines; of all copies the one with the smallest doc_id and line number stays. Blank lines don't
+    both have SHORTEST bytes or more and differ by up to ``edits`` bytes or by up to as many words as
+    WORD_EDITS allows, also by way of other lines; of all copies the one with the smallest doc_id and line number stays. Blank lines don't
     count. Null and empty texts have no lines. Rows that repeat a doc_id are one document, in which
     a line number is kept if any of them keeps it; rows without a doc_id take no part.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from recengine.llm import similar_lines
-from recengine.llm.similar_lines import SHORTEST, distinct_lines, within_edits
+from recengine.llm.similar_lines import SHORTEST, WORD_EDITS, distinct_lines, within_edits
 
 SCHEMA = "doc_id long, text string, line string, kept int"
 
@@ -27,13 +27,21 @@ def changed(rng, line, edits):
     return "".join(line)
 
 
+def alike(a, b, edits):
+    if min(len(a), len(b)) < SHORTEST:
+        return False
+    x, y = a.split(), b.split()
+    allowed = max((most for length, most in WORD_EDITS.items() if min(len(x), len(y)) >= length), default=-1)
+    return any(abs(len(p) - len(q)) <= most and distance(p, q) <= most for p, q, most in ((a, b, edits), (x, y, allowed)))
+
+
 def all_pairs(rows, edits):
     places = sorted((d, n, line.encode()) for d, text in rows if d is not None for n, line in enumerate((text or "").split("\n")) if line.strip())
     texts = sorted({line for *_, line in places})
     group = {t: t for t in texts}
     for i, a in enumerate(texts):
         for b in texts[i + 1 :]:
-            if min(len(a), len(b)) >= SHORTEST and abs(len(a) - len(b)) <= edits and distance(a, b) <= edits:
+            if alike(a, b, edits):
                 old, new = group[b], group[a]
                 group = {t: new if g == old else g for t, g in group.items()}
     seen, kept = set(), {d: [] for d, _ in rows if d is not None}
@@ -82,6 +90,27 @@ def test_heavy_groups_are_compared_in_blocks(spark, monkeypatch):
     assert result(spark, rows) == all_pairs(rows, 2)
 
 
+def test_lines_with_other_words_equal_all_pairs(spark):
+    rng = random.Random(4)
+    lines = [[rng.choice(("sun", "rain", "wind", "fog", "a", "é", "hail")) for _ in range(n)] for n in (7, 8, 9, 31, 32, 33, 47, 48, 49, 50, 80) * 3]
+    rows = []
+    for d in range(150):
+        words = list(rng.choice(lines))
+        for _ in range(rng.randrange(6)):
+            at = rng.randrange(len(words) + 1)
+            words[at : at + rng.randrange(2)] = rng.choice(([], ["2026-01-31"], ["“quoted”"]))
+        rows.append((d, rng.choice((" ", "  ", "\t")).join(words)))
+    want = all_pairs(rows, 2)
+    assert 40 < sum(kept for _, _, kept, _ in want) < 110
+    assert result(spark, rows) == want
+
+
+def test_one_other_date_or_quote_makes_no_new_line(spark):
+    line = "The meeting on 3 March was moved to the large hall, and everyone's chairs were moved too."
+    rows = [(1, line), (2, line.replace("3 March", "3 September")), (3, line.replace("'", "’")), (4, "Nobody knew why the hall had been locked on that day.")]
+    assert result(spark, rows) == {(1, 1, 1, (0,)), (2, 1, 0, ()), (3, 1, 0, ()), (4, 1, 1, (0,))}
+
+
 def test_long_lines_and_repeated_rows(spark):
     line = "all work and no play " * 20_000
     rows = [(3, line), (1, line + "!"), (1, line + "!"), (2, "short\nshort")]
