@@ -6,6 +6,10 @@ least n + 1 - q * (edits + 1) of the item's q-grams, and these lie on neighbouri
 place in the document less their place in the item varies by no more than the edits. So shared
 q-grams are counted in overlapping bands of diagonals, and only bands with enough of them are
 aligned, within the band.
+
+Items often share phrases. Their q-grams would lead from one place in a text to all these items, so
+they are looked up last: each common q-gram left out asks for one less of the item's others, and
+all are counted only where those are found.
 """
 
 from __future__ import annotations
@@ -25,6 +29,10 @@ TABLE_BITS = 22
 # Most text of benchmark items that is sent to all tasks at once; a larger benchmark takes several passes.
 ITEM_BYTES = 8 << 20
 
+# A q-gram is common if it has more places in the items; and matches of q-grams that are held at once.
+COMMON = 32
+MATCHES_AT_ONCE = 4_000_000
+
 _FOUND = "doc_id long, item_id long, start int, stop int, edits int"
 _TYPES = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
 
@@ -67,13 +75,17 @@ class _Items:
         self.ids = np.array([r[0] for r in rows], np.int64)
         self.sizes = np.array([len(t) for t in self.texts], np.int64)
         self.edits = (self.sizes * tolerance).astype(np.int64)
-        self.needed = np.maximum(self.sizes + 1 - GRAM * (self.edits + 1), 1)
+        self.needed_of_all = np.maximum(self.sizes + 1 - GRAM * (self.edits + 1), 1)
         grams = [window_hashes(t, GRAM) for t in self.texts]
         gram = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(gram, kind="stable")
-        self.item = np.repeat(np.arange(len(rows)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])[order].astype(np.int64)
-        self.gram, self.first, self.count = np.unique(gram[order], return_index=True, return_counts=True)
+        item = np.repeat(np.arange(len(rows)), [len(g) for g in grams])[order]
+        place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])[order].astype(np.int64)
+        left = self._rare(gram[order], item)
+        self.item, self.place = item[left], place[left]
+        self.needed = self.needed_of_all - np.bincount(item[~left], minlength=len(rows))
+        self.gram, self.count = np.unique(gram[order][left], return_counts=True)
+        self.row = np.repeat(np.arange(len(self.gram)), self.count) * len(rows) + self.item
         # Items too short for a q-gram: by size, the hash of each whole item and its numbers.
         self.short: dict[int, dict[int, list[int]]] = {}
         for number in np.flatnonzero((self.sizes > 0) & (self.sizes < GRAM)).tolist():
@@ -83,6 +95,38 @@ class _Items:
         self.present = np.zeros(2**TABLE_BITS, bool)
         self.present[self.gram >> np.uint64(64 - TABLE_BITS)] = True
 
+    def _rare(self, gram: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Which q-grams to look up: all but each item's most common ones, up to three quarters of those it needs."""
+        _, number, count = np.unique(gram, return_inverse=True, return_counts=True)
+        count = count[number]
+        order = np.lexsort((-count, item))
+        rank = np.arange(len(item)) - np.searchsorted(item[order], item[order])
+        left = np.ones(len(item), bool)
+        left[order] = (count[order] <= COMMON) | (rank >= self.needed_of_all[item[order]] * 3 // 4)
+        return left
+
+    def shares_enough(self, number: int, grams: np.ndarray) -> bool:
+        """Whether so many of the given q-grams are the item's that it can be there."""
+        return np.isin(grams, window_hashes(self.texts[number], GRAM)).sum() >= self.needed_of_all[number]
+
+
+def _bands(items: _Items, hit: np.ndarray, slot: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Items, and bands of diagonals in which they share enough q-grams; ``slot`` is the q-gram at ``hit``."""
+    n, longest = len(items.sizes), int(items.sizes.max())
+    times = np.bincount(slot, minlength=len(items.gram))
+    matches = np.cumsum(np.bincount(items.item, np.repeat(times, items.count), n)) if items.count[slot].sum() > MATCHES_AT_ONCE else np.zeros(n)
+    edges = [0, *(np.flatnonzero(np.diff(matches // MATCHES_AT_ONCE)) + 1).tolist(), n]
+    for low, high in zip(edges, edges[1:]):
+        first = np.searchsorted(items.row, slot * n + low)
+        counts = np.searchsorted(items.row, slot * n + high) - first
+        row = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        item = items.item[row]
+        band = (np.repeat(hit, counts) - items.place[row] + longest) // (items.edits[item] + 1)
+        # Each diagonal lies in two bands, so that any edits + 1 neighbouring ones share a band.
+        key, shared = np.unique(np.concatenate([(item << 40) | band, (item << 40) | np.maximum(band - 1, 0)]), return_counts=True)
+        key = key[shared >= items.needed[key >> 40]]
+        yield from zip((key >> 40).tolist(), (key & (2**40 - 1)).tolist())
+
 
 def _search(items: _Items, ids: pa.Array, column: pa.Array) -> list[tuple]:
     data, borders = flat(column)
@@ -93,18 +137,14 @@ def _search(items: _Items, ids: pa.Array, column: pa.Array) -> list[tuple]:
     slot = np.minimum(np.searchsorted(items.gram, grams[hit]), len(items.gram) - 1)
     exact = items.gram[slot] == grams[hit]
     hit, slot = hit[exact], slot[exact]
-    counts = items.count[slot]
-    row = np.repeat(items.first[slot] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    item = items.item[row]
     longest = int(items.sizes.max())
-    band = (np.repeat(hit, counts) - items.place[row] + longest) // (items.edits[item] + 1)
-    # Each diagonal lies in two bands, so that any edits + 1 neighbouring ones share a band.
-    key, shared = np.unique(np.concatenate([(item << 40) | band, (item << 40) | np.maximum(band - 1, 0)]), return_counts=True)
-    enough = shared >= items.needed[key >> 40]
     found: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for number, band in zip((key[enough] >> 40).tolist(), (key[enough] & (2**40 - 1)).tolist()):
+    for number, band in _bands(items, hit, slot):
         edits = int(items.edits[number])
         shift = band * (edits + 1) - longest
+        if items.needed[number] < items.needed_of_all[number]:
+            if not items.shares_enough(number, grams[max(shift, 0) : max(shift + int(items.sizes[number]) + 2 * (edits + 1), 0)]):
+                continue
         # A band can reach over a border, so the texts on both sides are tried.
         middle = np.clip([shift, shift + int(items.sizes[number]) // 2, shift + int(items.sizes[number])], 0, max(0, len(text) - 1))
         for document in set((np.searchsorted(edges, middle, side="right") - 1).tolist()):

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
+from recengine.llm import leaks
 from recengine.llm.leaks import aligned, find_leaks
 
 SCHEMA = "doc_id long, text string, item_id string, edits int"
@@ -76,3 +79,43 @@ def test_items_of_a_few_characters_are_found_as_they_stand(spark):
     items = spark.createDataFrame([(7, "ab 12"), (8, "AB12!"), (9, "?"), (10, "x")], "item_id long, text string")
     got = sorted(tuple(r) for r in find_leaks(documents, items).collect())
     assert got == [(1, 7, 4, 10, 0), (1, 8, 4, 10, 0), (2, 10, 0, 1, 0), (3, 10, 3, 4, 0)]
+
+
+def test_items_that_share_a_phrase_take_little_memory():
+    rng = random.Random(5)
+    opening = "Which of the following statements about the text above is true, if any of them is: "
+    rows = [(i, opening + sentence(rng, 30)) for i in range(10_000)]
+    items = leaks._Items(rows, 0.06)
+    texts = [opening * 6000 + rows[i][1] + opening * 6000 for i in (5, 9_999)]
+    tracemalloc.start()
+    found = [r for t in texts for r in leaks._search(items, pa.array([1]), pa.array([t]))]
+    assert tracemalloc.get_traced_memory()[1] < 1 << 30
+    tracemalloc.stop()
+    assert [(item, edits) for _, item, _, _, edits in found] == [(5, 0), (9_999, 0)]
+
+
+def test_common_phrases_change_no_result(monkeypatch):
+    rng = random.Random(6)
+    opening = sentence(rng, 12)
+    rows = [(i, f"{opening} {sentence(rng, rng.randrange(3, 40))}") for i in range(60)]
+    texts = []
+    for _ in range(80):
+        changed = list(rng.choice(rows)[1])
+        for _ in range(rng.randrange(12)):
+            changed[rng.randrange(len(changed))] = rng.choice(["", "x", "yz"])
+        texts.append(f"{sentence(rng, 9)} {''.join(changed)} {opening}")
+    ids, column = pa.array(range(len(texts))), pa.array(texts)
+
+    def search():
+        return sorted(leaks._search(leaks._Items(rows, 0.06), ids, column))
+
+    monkeypatch.setattr(leaks, "COMMON", 10**9)
+    plain = search()
+    clean = [leaks.LOWER[np.frombuffer(t.encode(), np.uint8)] for t in [*texts, *(r[1] for r in rows)]]
+    clean = [t[leaks.KIND[t] > 1].tolist() for t in clean]
+    want = {(d, i) for d in range(2) for i in range(60) if distance_inside(clean[80 + i], clean[d]) <= int(len(clean[80 + i]) * 0.06)}
+    assert want and {(d, i) for d, i, *_ in plain if d < 2} == want
+    monkeypatch.setattr(leaks, "COMMON", 5)
+    assert search() == plain
+    monkeypatch.setattr(leaks, "MATCHES_AT_ONCE", 500)
+    assert search() == plain
