@@ -135,7 +135,9 @@ def _keys(edits: int):
             lines, first = np.unique(span_hashes(data, starts, ends), return_index=True)
             starts, ends = starts[first], ends[first]
             keys, owner = segment_keys(data, starts, ends, edits)
-            yield _batch(node=keys.view(np.int64), line=lines[owner].view(np.int64), size=(ends - starts)[owner].astype(np.int32))
+            # Sizes only serve to weigh groups. Rounded up to powers of two they take little room in a shuffle.
+            size = np.exp2(np.ceil(np.log2(ends - starts))).astype(np.int32)
+            yield _batch(node=keys.view(np.int64), line=lines[owner].view(np.int64), size=size[owner])
 
     return keys
 
