@@ -4,6 +4,10 @@ Counting the users who rated both of two products takes one row for each two pro
 rated very many products would make single tasks of that work. So each user's products are dealt into
 slices, and each two slices meet under a key of their own: a user with few products stays one small
 group, and one with a million becomes many of the same size. No user or product is left out.
+
+Where only pairs with two common raters or more are asked for, the users with most products needn't be
+paired out in full. Each product carries a bit for each of them that rated it, so pairs found by way of
+other users count them in. Of their own products, only those that a heavier user rated too are paired.
 """
 
 from __future__ import annotations
@@ -14,23 +18,49 @@ from pyspark.sql import functions as F
 # Products that a slice holds on average.
 SLICE = 256
 
+# Users with most products that are counted by bits, at most 62.
+HEAVIEST = 62
+
+
+def _mark_heaviest(rated: DataFrame) -> DataFrame:
+    """Add ``light``, 0 for rows of the heaviest users, and the product's ``heavy`` bits; drop rows that link nothing."""
+    counts = rated.groupBy("user_id").agg(F.count("*").alias("n"))
+    most = counts.orderBy(F.desc("n"), "user_id").limit(HEAVIEST)
+    bits = most.select("user_id", F.row_number().over(Window.orderBy(F.desc("n"), "user_id")).alias("nth"))
+    marked = rated.join(F.broadcast(bits), "user_id", "left")
+    own = marked.where("nth is not null").groupBy("product_id").agg(F.bit_or(F.expr("shiftleft(1L, nth - 1)")).alias("heavy"))
+    marked = marked.join(own, "product_id", "left").withColumn("heavy", F.coalesce("heavy", F.lit(0).cast("long")))
+    # The lightest rater of a pair yields it, so a heavy user only needs what someone heavier rated too.
+    marked = marked.where(F.expr("nth is null or (heavy & (shiftleft(1L, nth - 1) - 1)) <> 0"))
+    return marked.select("user_id", "product_id", F.col("nth").isNull().cast("int").alias("light"), "heavy")
 
-def count_common_raters(rated: DataFrame, slice_size: int = SLICE) -> DataFrame:
-    """``low, high, common_users`` for each two products that some user rated both, from distinct (user_id, product_id)."""
+
+def count_common_raters(rated: DataFrame, slice_size: int = SLICE, fewest: int = 1) -> DataFrame:
+    """``low, high, common_users`` for each two products that ``fewest`` users or more rated both.
+
+    ``rated`` holds distinct (user_id, product_id).
+    """
+    if fewest > 1:
+        rated = _mark_heaviest(rated)
+    else:
+        rated = rated.select("user_id", "product_id", F.lit(1).alias("light"), F.lit(0).cast("long").alias("heavy"))
     slices = F.ceil(F.count("*") / slice_size).cast("int").alias("slices")
     dealt = rated.join(rated.groupBy("user_id").agg(slices), "user_id")
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("product_id"), F.col("slices")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     meeting = [F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")]
-    groups = dealt.groupBy("user_id", *meeting).agg(F.collect_list(F.struct("own", "product_id")).alias("products"))
+    products = F.collect_list(F.struct("own", "product_id", "heavy")).alias("products")
+    groups = dealt.groupBy("user_id", "light", *meeting).agg(products)
 
     # Two products of one slice meet where it meets itself, and only there.
     left = groups.withColumn("left", F.explode("products"))
     apart = (F.col("first") == F.col("second")) | (F.col("right.own") != F.col("left.own"))
     pairs = left.withColumn("right", F.explode("products")).where((F.col("left.product_id") < F.col("right.product_id")) & apart)
-    return pairs.groupBy(F.col("left.product_id").alias("low"), F.col("right.product_id").alias("high")).agg(
-        F.count("*").alias("common_users")
+    heavy = F.bit_count(F.col("left.heavy").bitwiseAND(F.col("right.heavy")))
+    counts = pairs.groupBy(F.col("left.product_id").alias("low"), F.col("right.product_id").alias("high")).agg(
+        (F.sum("light") + F.max(heavy)).alias("common_users")
     )
+    return counts.where(F.col("common_users") >= fewest)
 
 
 def also_rated(ratings: DataFrame, k: int = 10, fewest: int = 2) -> DataFrame:
@@ -42,7 +72,7 @@ def also_rated(ratings: DataFrame, k: int = 10, fewest: int = 2) -> DataFrame:
     """
     rated = ratings.select("user_id", "product_id").distinct()
     raters = rated.groupBy("product_id").agg(F.count("*").alias("raters"))
-    links = count_common_raters(rated).where(F.col("common_users") >= fewest)
+    links = count_common_raters(rated, fewest=fewest)
     for name in ("low", "high"):
         links = links.join(raters.select(F.col("product_id").alias(name), F.col("raters").alias(f"{name}_raters")), name)
     either = F.col("low_raters") + F.col("high_raters") - F.col("common_users")
