@@ -110,3 +110,9 @@ def test_the_tuning_grid_fits_all_eight_points(spark, split):
         (rank, iterations, reg) for rank in (10, 20) for iterations in (10, 20) for reg in (0.001, 0.01)
     }
     assert [r["rmse"] for r in rows if r["is_best"]] == [min(r["rmse"] for r in rows)]
+
+
+def test_a_fit_checkpoints_often_enough_to_free_its_shuffle_files(spark):
+    estimator = A.als_estimator(A.AlsSettings(blocks=10))
+    assert estimator.getCheckpointInterval() <= 2
+    assert spark.sparkContext.getCheckpointDir()
