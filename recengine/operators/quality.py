@@ -66,9 +66,11 @@ def rating_file_quality_report(lines: DataFrame) -> DataFrame:
     """Per landed file: rows, valid rows, rows per reject reason, exact repeats and landing time.
 
     Identical rows are first collapsed with a count (they share their reason),
-    so the per-file aggregation sees each distinct row once.
+    so the per-file aggregation sees each distinct row once. Hardly any row repeats, so collapsing them
+    where they are read would hold all text of a task's input in memory; rows are dealt out first.
     """
     checked = check_rating_lines(lines).select("source_file", "line_no", "landed_at", "line", "reason")
+    checked = checked.repartition("source_file", "line_no", "line")
     distinct_rows = checked.groupBy("source_file", "line_no", "landed_at", "line", "reason").agg(
         F.count("*").alias("copies")
     )
