@@ -38,6 +38,20 @@ def test_ingest_resumes_and_counts_a_doubled_file_once(spark):
     assert spark.read.parquet(f"{root}/quarantine").count() == 1
 
 
+def test_ingest_writes_few_files_for_each_day(spark):
+    # Made-up landed lines for the test: ten files of ten days, some lines twice.
+    root = run_folder(spark, "stream-test")
+    rows = [(f"f{d}.txt", n % 30, DAY + dt.timedelta(days=d), f"{n % 30}|{d}|4.0") for d in range(10) for n in range(40)]
+    _land(spark, f"{root}/landing", "a", rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        S.ingest_rating_lines(spark, f"{root}/landing", f"{root}/ratings", f"{root}/quarantine", f"{root}/ckpt")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert S.read_ingested(spark, f"{root}/ratings").count() == 300
+    assert len(spark.read.parquet(f"{root}/ratings").inputFiles()) == 10
+
+
 def test_latest_rating_stream_ignores_late_lines(spark):
     root = run_folder(spark, "stream-test")
     landing = f"{root}/landing"
