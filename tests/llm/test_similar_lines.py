@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from recengine.llm import similar_lines
 from recengine.llm.similar_lines import SHORTEST, WORD_EDITS, distinct_lines, within_edits
+from recengine.llm.text import span_hashes
 
 SCHEMA = "doc_id long, text string, line string, kept int"
 
@@ -119,3 +123,29 @@ def test_long_lines_and_repeated_rows(spark):
 
 def test_no_documents(spark):
     assert result(spark, []) == set()
+
+
+def test_keys_travel_in_one_row_per_bucket():
+    texts = [text for _, text in made_up(5)]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+    data, starts, ends, *_ = similar_lines._lines(batch.column("text"))
+    lines = span_hashes(data, starts, ends).view(np.int64)
+    keys, owner = similar_lines.segment_keys(data, starts, ends, 2)
+    nodes = {}
+    for key, line in zip(keys.tolist(), lines[owner].tolist()):
+        nodes.setdefault(key, set()).add(line)
+
+    packed = pa.Table.from_batches(similar_lines._keys(2, 8)([batch, batch])).sort_by("bucket")
+    assert packed.num_rows == 16 < len(keys)
+    met = {}
+    for node, line, size in zip(*(column.to_pylist() for column in pa.Table.from_batches(similar_lines._met(packed.to_batches())))):
+        met.setdefault(node, []).append(line)
+    assert sorted(map(sorted, met.values())) == sorted(sorted(found) for found in nodes.values() if len(found) > 1)
+
+
+def test_only_lines_that_met_others_are_read_again_with_their_text(spark):
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["one line\nanother", "a third\none line"]})
+    places = pa.Table.from_batches(similar_lines._places()([batch])).to_pylist()
+    wanted = spark.createDataFrame([(places[0]["line"],)], "line long")
+    found = pa.Table.from_batches(similar_lines._places(similar_lines._marks(wanted))([batch])).to_pylist()
+    assert [(row["doc_id"], row["number"], row["content"]) for row in found] == [(1, 0, b"one line"), (2, 1, b"one line")]
